@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.time import ReportDays, as_date
-from auditlens.plans import reports
+from auditlens.plans import api, reports, usage
 from auditlens.schemas import EVENT_TIME
 from auditlens.sources.tables import read_table, table_path
 
@@ -117,3 +117,68 @@ def slowest_api_calls_by_day(spark: SparkSession, folder: str, first_day=None, l
 def slowest_statements_by_day(spark: SparkSession, folder: str, first_day=None, last_day=None) -> DataFrame:
     lo, hi = default_range(spark, folder, ("slow_log",), first_day, last_day)
     return reports.slowest_statements_by_day(_read(spark, folder, "slow_log"), ReportDays.daily(lo, hi))
+
+
+# ---------------------------------------------------------------- saved-query usage
+
+
+def saved_query_run_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.saved_query_run_stats(_read(spark, folder, "query_audit"), _read(spark, folder, "saved_queries"))
+
+
+def saved_query_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.saved_query_daily_usage(_read(spark, folder, "query_audit"))
+
+
+def unused_saved_queries(spark: SparkSession, folder: str, first_day=None, last_day=None) -> DataFrame:
+    lo, hi = default_range(spark, folder, ("query_audit",), first_day, last_day)
+    return usage.unused_saved_queries(_read(spark, folder, "saved_queries"), _read(spark, folder, "query_audit"), lo, hi)
+
+
+def ad_hoc_query_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.ad_hoc_query_activity(_read(spark, folder, "query_audit"), _read(spark, folder, "users"))
+
+
+def audit_filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.audit_filter_funnel(
+        _read(spark, folder, "query_audit"), _read(spark, folder, "users"), _read(spark, folder, "saved_queries")
+    )
+
+
+def approx_runtime_quantiles_by_query(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.approx_runtime_quantiles_by_query(_read(spark, folder, "query_audit"))
+
+
+def runtime_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.runtime_anomalies(_read(spark, folder, "query_audit"), _read(spark, folder, "saved_queries"))
+
+
+# ---------------------------------------------------------------- API call log
+
+
+def api_endpoint_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return api.api_endpoint_latency(_read(spark, folder, "api_calls"))
+
+
+def api_status_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return api.api_status_by_day(_read(spark, folder, "api_calls"))
+
+
+def long_running_api_calls(spark: SparkSession, folder: str, min_seconds: int = 60) -> DataFrame:
+    return api.long_running_api_calls(_read(spark, folder, "api_calls"), min_seconds)
+
+
+def api_call_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return api.api_call_anomalies(_read(spark, folder, "api_calls"), _read(spark, folder, "users"))
+
+
+def api_concurrency_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    return api.api_concurrency_by_minute(_read(spark, folder, "api_calls"))
+
+
+def approx_api_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return api.approx_api_latency_percentiles(_read(spark, folder, "api_calls"))
+
+
+def slowest_api_endpoints_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return api.slowest_api_endpoints_by_day(_read(spark, folder, "api_calls"))
