@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.time import ReportDays, as_date
-from auditlens.plans import api, reports, usage
+from auditlens.plans import activity, api, reports, slowlog, usage
 from auditlens.schemas import EVENT_TIME
 from auditlens.sources.tables import read_table, table_path
 
@@ -182,3 +182,64 @@ def approx_api_latency_percentiles(spark: SparkSession, folder: str) -> DataFram
 
 def slowest_api_endpoints_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return api.slowest_api_endpoints_by_day(_read(spark, folder, "api_calls"))
+
+
+# ---------------------------------------------------------------- slow-query log
+
+
+def slow_statement_digest(spark: SparkSession, folder: str) -> DataFrame:
+    return slowlog.slow_statement_digest(_read(spark, folder, "slow_log"))
+
+
+def slow_statements_by_db(spark: SparkSession, folder: str) -> DataFrame:
+    return slowlog.slow_statements_by_db(_read(spark, folder, "slow_log"))
+
+
+def slow_statements_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    return slowlog.slow_statements_by_account(_read(spark, folder, "slow_log"))
+
+
+def invalid_utf8_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return slowlog.invalid_utf8_statements(_read(spark, folder, "slow_log"))
+
+
+def top_statement_digests_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return slowlog.top_statement_digests_by_day(_read(spark, folder, "slow_log"))
+
+
+# ---------------------------------------------------------------- user activity
+
+
+def user_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.user_daily_activity(
+        _read(spark, folder, "query_audit"), _read(spark, folder, "api_calls"), _read(spark, folder, "users")
+    )
+
+
+def shared_display_names(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.shared_display_names(_read(spark, folder, "users"))
+
+
+def inactive_account_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.inactive_account_activity(
+        _read(spark, folder, "users"), _read(spark, folder, "query_audit"), _read(spark, folder, "api_calls")
+    )
+
+
+def top_user_days(spark: SparkSession, folder: str, first_day=None, last_day=None) -> DataFrame:
+    lo, hi = default_range(spark, folder, ("query_audit",), first_day, last_day)
+    return activity.top_user_days(_read(spark, folder, "query_audit"), _read(spark, folder, "users"), lo, hi)
+
+
+def user_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    return activity.user_sessions(_read(spark, folder, "query_audit"), _read(spark, folder, "api_calls"), gap_minutes)
+
+
+def approx_distinct_users_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.approx_distinct_users_by_day(_read(spark, folder, "query_audit"), _read(spark, folder, "api_calls"))
+
+
+def hourly_load_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.hourly_load_profile(
+        _read(spark, folder, "query_audit"), _read(spark, folder, "api_calls"), _read(spark, folder, "slow_log")
+    )
