@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.time import ReportDays, as_date
-from auditlens.plans import activity, api, reports, slowlog, usage
+from auditlens.plans import activity, api, daily, reports, slowlog, usage
 from auditlens.schemas import EVENT_TIME
-from auditlens.sources.tables import read_table, table_path
+from auditlens.sources.tables import read_table, read_tables, table_path
+
+
+ALL_LOGS = ("query_audit", "api_calls", "slow_log")
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -243,3 +246,21 @@ def hourly_load_profile(spark: SparkSession, folder: str) -> DataFrame:
     return activity.hourly_load_profile(
         _read(spark, folder, "query_audit"), _read(spark, folder, "api_calls"), _read(spark, folder, "slow_log")
     )
+
+
+# ---------------------------------------------------------------- the report
+
+
+def daily_report(spark: SparkSession, folder: str, as_of=None, base: str = "") -> DataFrame:
+    as_of = default_as_of(spark, folder, ALL_LOGS, as_of)
+    return daily.daily_report(spark, read_tables(spark, folder), as_of, base)
+
+
+def weekly_report(spark: SparkSession, folder: str, as_of=None, base: str = "") -> DataFrame:
+    as_of = default_as_of(spark, folder, ALL_LOGS, as_of)
+    return daily.weekly_report(spark, read_tables(spark, folder), as_of, base)
+
+
+def daily_report_range(spark: SparkSession, folder: str, first_day=None, last_day=None, base: str = "") -> DataFrame:
+    lo, hi = default_range(spark, folder, ALL_LOGS, first_day, last_day)
+    return daily.daily_report_range(spark, read_tables(spark, folder), lo, hi, base)
