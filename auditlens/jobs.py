@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.time import ReportDays, as_date
-from auditlens.plans import activity, api, daily, reports, slowlog, usage
+from auditlens.plans import activity, api, catalog, daily, reports, slowlog, usage
 from auditlens.schemas import EVENT_TIME
+from auditlens.sources import ingest
 from auditlens.sources.tables import read_table, read_tables, table_path
 
 
@@ -264,3 +265,58 @@ def weekly_report(spark: SparkSession, folder: str, as_of=None, base: str = "")
 def daily_report_range(spark: SparkSession, folder: str, first_day=None, last_day=None, base: str = "") -> DataFrame:
     lo, hi = default_range(spark, folder, ALL_LOGS, first_day, last_day)
     return daily.daily_report_range(spark, read_tables(spark, folder), lo, hi, base)
+
+
+# ---------------------------------------------------------------- tables and helpers
+
+
+def duplicate_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.duplicate_log_rows(
+        _read(spark, folder, "query_audit"), _read(spark, folder, "api_calls"), _read(spark, folder, "slow_log")
+    )
+
+
+def display_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.display_labels(spark, read_tables(spark, folder))
+
+
+def base_url(spark: SparkSession, folder: str) -> DataFrame:
+    pages = spark.read.parquet(table_path(folder, "pages")).select(F.col("page_id").cast("long"), F.col("url").cast("string"))
+    return catalog.page_base_urls(pages)
+
+
+def link_column(spark: SparkSession, folder: str, base: str = "") -> DataFrame:
+    return catalog.saved_query_links(_read(spark, folder, "saved_queries"), base)
+
+
+def sql_query(spark: SparkSession, folder: str, statement: str = catalog.DEFAULT_STATEMENT) -> DataFrame:
+    return catalog.sql_query(spark, read_tables(spark, folder), statement)
+
+
+# ---------------------------------------------------------------- ingestion
+# Each returns the clean rows an export would load; ``ingest.ingest_log`` and
+# ``ingest.write_snapshot`` write them incrementally or as a snapshot.
+
+
+def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, name))
+
+
+def load_query_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.clean_log(_raw(spark, folder, "query_audit"), "query_audit")
+
+
+def load_api_calls(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.clean_log(_raw(spark, folder, "api_calls"), "api_calls")
+
+
+def load_slow_log(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.clean_log(_raw(spark, folder, "slow_log"), "slow_log")
+
+
+def load_users(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.checked_dimension(_raw(spark, folder, "users"), "users")
+
+
+def load_saved_queries(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.checked_dimension(_raw(spark, folder, "saved_queries"), "saved_queries")
