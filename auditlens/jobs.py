@@ -19,6 +19,8 @@ from auditlens.functions.time import ReportDays, as_date
 from auditlens.plans import activity, api, catalog, daily, reports, slowlog, usage
 from auditlens.schemas import EVENT_TIME
 from auditlens.sources import ingest
+from auditlens.streaming import jobs as streams
+from auditlens.streaming.common import export_glob, run_available, work_folder
 from auditlens.sources.tables import read_table, read_tables, table_path
 
 
@@ -320,3 +322,37 @@ def load_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_saved_queries(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.checked_dimension(_raw(spark, folder, "saved_queries"), "saved_queries")
+
+
+# ---------------------------------------------------------------- streaming
+# Each runs its stream over the export files present now (availableNow) into a
+# fresh folder under spark.checkpoint.dir and returns the final result table.
+
+
+def stream_query_run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_folder(spark, "stream_query_run_counts")
+    run_available(streams.start_query_run_counts(spark, export_glob(folder, "query_audit"), out, available_now=True))
+    return streams.read_query_run_counts(spark, out)
+
+
+def stream_slowest_api_calls(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_folder(spark, "stream_slowest_api_calls")
+    users = _read(spark, folder, "users")
+    run_available(streams.start_slowest_api_calls(spark, export_glob(folder, "api_calls"), users, out, available_now=True))
+    return streams.read_slowest_api_calls(spark, out)
+
+
+def stream_slowest_statements(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_folder(spark, "stream_slowest_statements")
+    run_available(streams.start_slowest_statements(spark, export_glob(folder, "slow_log"), out, available_now=True))
+    return streams.read_slowest_statements(spark, out)
+
+
+def stream_daily_report(spark: SparkSession, folder: str, base: str = "", server_url: str = "") -> DataFrame:
+    out = work_folder(spark, "stream_daily_report")
+    sources = {name: export_glob(folder, name) for name in ALL_LOGS}
+    query = streams.start_daily_report(
+        spark, sources, _read(spark, folder, "users"), _read(spark, folder, "saved_queries"), out, base, server_url, available_now=True
+    )
+    run_available(query)
+    return streams.read_report_cells(spark, out)

@@ -98,43 +98,44 @@ def most_active_users_by_day(
     return ranked.select("report_date", F.col("rank").cast("int"), "run_by", "name", "count")
 
 
-def slowest_api_calls_by_day(api_calls: DataFrame, users: DataFrame, days: ReportDays, k: int = SLOWEST_API_CALLS_K) -> DataFrame:
-    """Single API calls ranked by whole seconds elapsed, with the caller's name.
+def api_call_order() -> list:
+    """Slowest first; ties by start time, user, URL, method and end time."""
+    return [
+        F.col("time_taken").desc_nulls_last(),
+        F.col("call_start_time").asc_nulls_last(),
+        F.col("user_id").asc_nulls_last(),
+        F.col("url").asc_nulls_last(),
+        F.col("method").asc_nulls_last(),
+        F.col("call_end_time").asc_nulls_last(),
+    ]
 
-    Only the start time places a call in a day, so calls that end later or never
-    stay; unfinished calls rank last.
-    """
+
+API_CALL_OUTPUT = ["user_id", "name", "method", "call_start_time", "call_end_time", "url", "time_taken"]
+
+
+def api_call_candidates(api_calls: DataFrame, users: DataFrame, days: ReportDays) -> DataFrame:
+    """API calls of the report days by known users, with ``name`` and ``time_taken``."""
     calls = select_report_days(api_calls, "call_start_time", days).select(
         "report_date", "identifier", "user_id", "method", "url", "call_start_time", "call_end_time"
     )
-    calls = join_user(calls, users, "user_id").withColumn(
+    return join_user(calls, users, "user_id").withColumn(
         "time_taken", elapsed_seconds(F.col("call_start_time"), F.col("call_end_time"))
     )
-    ranked = top_k_distinct(
-        calls,
-        ["report_date"],
-        [
-            F.col("time_taken").desc_nulls_last(),
-            F.col("call_start_time").asc_nulls_last(),
-            F.col("user_id").asc_nulls_last(),
-            F.col("url").asc_nulls_last(),
-            F.col("method").asc_nulls_last(),
-            F.col("call_end_time").asc_nulls_last(),
-        ],
-        ["identifier"],
-        k,
-    )
-    return ranked.select(
-        "report_date",
-        F.col("rank").cast("int"),
-        "user_id",
-        "name",
-        "method",
-        "call_start_time",
-        "call_end_time",
-        "url",
-        "time_taken",
-    )
+
+
+def rank_api_calls(candidates: DataFrame, k: int = SLOWEST_API_CALLS_K) -> DataFrame:
+    """Top k distinct calls per report date (replays share an identifier and count once)."""
+    return top_k_distinct(candidates, ["report_date"], api_call_order(), ["identifier"], k)
+
+
+def slowest_api_calls_by_day(api_calls: DataFrame, users: DataFrame, days: ReportDays, k: int = SLOWEST_API_CALLS_K) -> DataFrame:
+    """Single API calls ranked by whole seconds elapsed, with the caller's name.
+
+    Only the start time places a call in a day, so calls that end later or never
+    stay; unfinished calls rank last.
+    """
+    ranked = rank_api_calls(api_call_candidates(api_calls, users, days), k)
+    return ranked.select("report_date", F.col("rank").cast("int"), *API_CALL_OUTPUT)
 
 
 SLOW_LOG_COLUMNS = [
@@ -151,28 +152,29 @@ SLOW_LOG_COLUMNS = [
 ]
 
 
-def slowest_statements_by_day(
-    slow_log: DataFrame, days: ReportDays, k: int = SLOWEST_STATEMENTS_K, exclude_pattern: str = NO_CACHE_PATTERN
-) -> DataFrame:
-    """Slow-log statements ranked by full duration, ``SQL_NO_CACHE`` ones left out.
+def statement_order() -> list:
+    """Longest first; ties by start time, statement text and database."""
+    return [
+        F.col("query_time").desc_nulls_last(),
+        F.col("start_time").asc_nulls_last(),
+        F.col("query").asc_nulls_last(),
+        F.col("db").asc_nulls_last(),
+    ]
 
-    The log has no key, so whole-row copies are collapsed among the top
-    candidates only (see :func:`top_k_distinct`).
-    """
+
+
+def statement_candidates(slow_log: DataFrame, days: ReportDays, exclude_pattern: str = NO_CACHE_PATTERN) -> DataFrame:
+    """Slow-log rows of the report days with decoded ``query``, ``SQL_NO_CACHE`` ones left out."""
     rows = select_report_days(slow_log, "start_time", days).withColumn("query", decode_utf8(F.col("sql_text")))
-    rows = exclude_like(rows, "query", exclude_pattern)
-    ranked = top_k_distinct(
-        rows,
-        ["report_date"],
-        [
-            F.col("query_time").desc_nulls_last(),
-            F.col("start_time").asc_nulls_last(),
-            F.col("query").asc_nulls_last(),
-            F.col("db").asc_nulls_last(),
-        ],
-        SLOW_LOG_COLUMNS,
-        k,
-    )
+    return exclude_like(rows, "query", exclude_pattern)
+
+
+def rank_statements(candidates: DataFrame, k: int = SLOWEST_STATEMENTS_K) -> DataFrame:
+    """Top k distinct statements per report date; whole-row copies count once."""
+    return top_k_distinct(candidates, ["report_date"], statement_order(), SLOW_LOG_COLUMNS, k)
+
+
+def statement_output(ranked: DataFrame) -> DataFrame:
     return ranked.select(
         "report_date",
         F.col("rank").cast("int"),
@@ -183,6 +185,17 @@ def slowest_statements_by_day(
     )
 
 
+def slowest_statements_by_day(
+    slow_log: DataFrame, days: ReportDays, k: int = SLOWEST_STATEMENTS_K, exclude_pattern: str = NO_CACHE_PATTERN
+) -> DataFrame:
+    """Slow-log statements ranked by full duration, ``SQL_NO_CACHE`` ones left out.
+
+    The log has no key, so whole-row copies are collapsed among the top
+    candidates only (see :func:`top_k_distinct`).
+    """
+    return statement_output(rank_statements(statement_candidates(slow_log, days, exclude_pattern), k))
+
+
 def _single_day(df: DataFrame) -> DataFrame:
     return df.drop("report_date")
 

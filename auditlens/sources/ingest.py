@@ -67,19 +67,19 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def ingest_log(spark: SparkSession, raw: DataFrame, name: str, table_path: str) -> int:
+def ingest_log(spark: SparkSession, raw: DataFrame, name: str, table_path: str) -> list[dt.date]:
     """Append the rows of ``raw`` not yet stored in the table at ``table_path``.
 
     Stored rows are matched only inside the report dates the export touches
     (partition pruning on ``report_date``), by identifier for keyed logs and by
-    the whole row for the slow log. Returns how many dates the export touched.
+    the whole row for the slow log. Returns the dates the export touched.
     The write commits as one job, so a stopped load leaves the table as it was
     and can simply be run again.
     """
     fresh = clean_log(raw, name)
     dates = [r["report_date"] for r in fresh.select("report_date").distinct().collect()]
     if not dates:
-        return 0
+        return []
     if _table_exists(spark, table_path):
         stored = spark.read.parquet(table_path).where(F.col("report_date").isin(dates))
         key = LOG_KEYS[name]
@@ -89,7 +89,7 @@ def ingest_log(spark: SparkSession, raw: DataFrame, name: str, table_path: str)
             cond = [fresh[c].eqNullSafe(stored[c]) for c in fresh.columns]
             fresh = fresh.join(stored, cond, "left_anti")
     fresh.write.mode("append").partitionBy("report_date").parquet(table_path)
-    return len(dates)
+    return dates
 
 
 def checked_dimension(raw: DataFrame, name: str) -> DataFrame:
