@@ -167,7 +167,7 @@ def halved_count(n: Column) -> Column:
 def format_timestamp(ts: Column) -> Column:
     """Render a timestamp as ``dd MMM yyyy HH:mm:ss`` with English months."""
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    return F.format_string(
+    text = F.format_string(
         "%02d %s %04d %02d:%02d:%02d",
         F.dayofmonth(ts),
         F.element_at(months, F.month(ts)),
@@ -176,3 +176,4 @@ def format_timestamp(ts: Column) -> Column:
         F.minute(ts),
         F.second(ts),
     )
+    return F.when(ts.isNotNull(), text)
