@@ -10,11 +10,27 @@ the optimizer then shuffles only those.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+                T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def distinct_by_key(df: DataFrame, key: str | list[str] = "identifier") -> DataFrame:
-    """One row per key value; copies sharing a key are assumed identical."""
-    return df.dropDuplicates([key] if isinstance(key, str) else list(key))
+    """One row per key value of ``df`` (which must contain the key).
+
+    Replayed rows are exact copies of the row sharing their key, so when some
+    projected column is variable-width (text), the distinct projected rows are
+    taken instead: the same rows, but grouped on every column, which keeps
+    Spark on hash aggregation rather than sorting the whole input to keep the
+    first value of each text column.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [f for f in df.schema.fields if f.name not in keys]
+    if all(isinstance(f.dataType, _FIXED_WIDTH) for f in others):
+        return df.dropDuplicates(keys)
+    return df.dropDuplicates()
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

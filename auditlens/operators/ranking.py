@@ -40,4 +40,6 @@ def top_k_distinct(
     order = list(order_by) + [F.col(c).asc_nulls_last() for c in identity]
     window = Window.partitionBy(*partition_by).orderBy(*order)
     ranked = df.withColumn(rank_col, F.dense_rank().over(window)).where(F.col(rank_col) <= k)
-    return ranked.dropDuplicates([*partition_by, *identity])
+    # Copies are equal in every column, rank included, so whole-row dedup
+    # removes exactly them (and stays a hash aggregate whatever the types).
+    return ranked.dropDuplicates()

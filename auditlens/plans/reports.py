@@ -48,6 +48,37 @@ def reportable_saved_runs(query_audit: DataFrame, days: ReportDays, exclude: str
     return rows.select("report_date", "identifier", "query_id", "run_by", "time_to_finish")
 
 
+def distinct_saved_runs(query_audit: DataFrame, days: ReportDays, exclude: str = FIRST_PAGE_FETCH) -> DataFrame:
+    """Reportable saved-query runs with replays removed (one row per identifier).
+
+    The run-count reports share this exact projection, so in one plan (the
+    report page) Spark reuses its shuffle instead of repeating it.
+    """
+    return distinct_by_key(reportable_saved_runs(query_audit, days, exclude).select("report_date", "identifier", "query_id", "run_by"))
+
+
+def saved_runs_per_user(query_audit: DataFrame, days: ReportDays) -> DataFrame:
+    """Distinct reportable runs per (report_date, query_id, run_by).
+
+    The most-run and most-active reports both start from this aggregate, so
+    in one plan (the report page) Spark computes its shuffles once and reuses
+    them.
+    """
+    return distinct_saved_runs(query_audit, days).groupBy("report_date", "query_id", "run_by").agg(
+        F.count(F.lit(1)).alias("runs")
+    )
+
+
+def _per_name(per_user: DataFrame, users: DataFrame, saved_queries: DataFrame) -> DataFrame:
+    """Attach titles and names to per-(day, query, user) aggregates.
+
+    Aggregating on the numeric keys first means the joins see one row per
+    (day, saved query, user) rather than one per log row, which keeps the
+    dimension joins cheap even when a dimension is too large to broadcast.
+    """
+    return join_user_and_query(per_user, users, saved_queries)
+
+
 def slowest_saved_queries_by_day(
     query_audit: DataFrame, users: DataFrame, saved_queries: DataFrame, days: ReportDays, k: int = SLOWEST_SAVED_QUERIES_K
 ) -> DataFrame:
@@ -55,9 +86,11 @@ def slowest_saved_queries_by_day(
 
     Replays need no dedup here: a maximum is unchanged by copies.
     """
-    runs = join_user_and_query(reportable_saved_runs(query_audit, days), users, saved_queries)
-    grouped = runs.groupBy("report_date", "query_id", "title", "name").agg(
-        millis_to_rounded_seconds(F.max("time_to_finish")).alias("time_taken")
+    per_user = reportable_saved_runs(query_audit, days).groupBy("report_date", "query_id", "run_by").agg(
+        F.max("time_to_finish").alias("longest_ms")
+    )
+    grouped = _per_name(per_user, users, saved_queries).groupBy("report_date", "query_id", "title", "name").agg(
+        millis_to_rounded_seconds(F.max("longest_ms")).alias("time_taken")
     )
     ranked = top_k(
         grouped,
@@ -72,9 +105,10 @@ def most_run_saved_queries_by_day(
     query_audit: DataFrame, users: DataFrame, saved_queries: DataFrame, days: ReportDays, k: int = MOST_RUN_SAVED_QUERIES_K
 ) -> DataFrame:
     """(saved query, user name) pairs ranked by run count, counted as half the log rows."""
-    rows = distinct_by_key(reportable_saved_runs(query_audit, days).drop("time_to_finish"))
-    runs = join_user_and_query(rows, users, saved_queries)
-    grouped = runs.groupBy("report_date", "query_id", "title", "name").agg(halved_count(F.count(F.lit(1))).alias("count"))
+    per_user = saved_runs_per_user(query_audit, days)
+    grouped = _per_name(per_user, users, saved_queries).groupBy("report_date", "query_id", "title", "name").agg(
+        halved_count(F.sum("runs")).alias("count")
+    )
     ranked = top_k(
         grouped,
         ["report_date"],
@@ -91,10 +125,10 @@ def most_active_users_by_day(
 
     The saved query need not exist; users sharing a display name stay apart.
     """
-    rows = distinct_by_key(reportable_saved_runs(query_audit, days).select("report_date", "identifier", "run_by"))
-    runs = join_user(rows, users, "run_by")
-    grouped = runs.groupBy("report_date", "run_by", "name").agg(F.count(F.lit(1)).alias("count"))
-    ranked = top_k(grouped, ["report_date"], [F.col("count").desc(), F.col("run_by").asc()], k)
+    per_user = saved_runs_per_user(query_audit, days).groupBy("report_date", "run_by").agg(
+        F.sum("runs").cast("long").alias("count")
+    )
+    ranked = top_k(join_user(per_user, users, "run_by"), ["report_date"], [F.col("count").desc(), F.col("run_by").asc()], k)
     return ranked.select("report_date", F.col("rank").cast("int"), "run_by", "name", "count")
 
 
