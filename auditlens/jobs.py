@@ -11,12 +11,14 @@ small aggregate over the event-time column; pass the parameter to skip it.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.time import ReportDays, as_date
-from auditlens.plans import activity, api, catalog, daily, reports, slowlog, usage
+from auditlens.functions.urls import base_url as base_url_of
+from auditlens.plans import activity, api, catalog, daily, presentation, reports, slowlog, usage
 from auditlens.schemas import EVENT_TIME
 from auditlens.sources import ingest
 from auditlens.streaming import jobs as streams
@@ -269,6 +271,31 @@ def daily_report_range(spark: SparkSession, folder: str, first_day=None, last_da
     return daily.daily_report_range(spark, read_tables(spark, folder), lo, hi, base)
 
 
+def render_sections(spark: SparkSession, folder: str, first_day=None, last_day=None, base: str = "") -> DataFrame:
+    """``report_date, section, section_title, html``: each section as an HTML table."""
+    return presentation.render_sections(daily_report_range(spark, folder, first_day, last_day, base))
+
+
+def daily_digest(
+    spark: SparkSession, folder: str, first_day=None, last_day=None, base: str = "", server_url: str = "", generated_at=None
+) -> DataFrame:
+    """``report_date, page``: the whole report page of every date, sections in order."""
+    sections = render_sections(spark, folder, first_day, last_day, base)
+    stamp = generated_at or dt.datetime.now()
+    return presentation.render_pages(sections, base_url_of(F.lit(server_url or base)), stamp)
+
+
+def write_sections(spark: SparkSession, folder: str, as_of=None, base: str = "", server_url: str = "") -> DataFrame:
+    """Write one day's section files and page under the session's checkpoint
+    folder and return the written files as ``path, html`` rows."""
+    out = work_folder(spark, "write_sections")
+    as_of = default_as_of(spark, folder, ALL_LOGS, as_of)
+    daily.run_daily_report(spark, read_tables(spark, folder), out, as_of, base, server_url)
+    return spark.read.text(os.path.join(out, "sections"), wholetext=True).select(
+        F.input_file_name().alias("path"), F.col("value").alias("html"), F.col("report_date").cast("date"), "section"
+    )
+
+
 # ---------------------------------------------------------------- tables and helpers
 
 
