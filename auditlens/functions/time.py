@@ -105,6 +105,10 @@ def select_report_days(df: DataFrame, ts_col: str, days: ReportDays) -> DataFram
     """
     ts = F.col(ts_col)
     kept = df.where(ts.between(ntz_literal(days.lower), ntz_literal(days.upper)))
+    if "report_date" in df.columns:
+        # An ingested table is partitioned by the event's calendar date: this
+        # bound prunes whole partitions before any file is opened.
+        kept = kept.where(F.col("report_date").between(F.lit(days.first_day), F.lit(days.last_day)))
     if days.per_day:
         if not days.single_day:
             kept = kept.where(inside_day_seconds(ts))

@@ -67,6 +67,7 @@ def default_range(spark: SparkSession, folder: str, logs: tuple[str, ...], first
 
 
 def slowest_saved_queries(spark: SparkSession, folder: str, as_of=None, k: int = reports.SLOWEST_SAVED_QUERIES_K) -> DataFrame:
+    """Top 5 (saved query, user name) pairs of the report day by longest run, in rounded seconds."""
     as_of = default_as_of(spark, folder, ("query_audit",), as_of)
     return reports.slowest_saved_queries(
         _read(spark, folder, "query_audit"), _read(spark, folder, "users"), _read(spark, folder, "saved_queries"), as_of, k
@@ -74,6 +75,7 @@ def slowest_saved_queries(spark: SparkSession, folder: str, as_of=None, k: int =
 
 
 def most_run_saved_queries(spark: SparkSession, folder: str, as_of=None, k: int = reports.MOST_RUN_SAVED_QUERIES_K) -> DataFrame:
+    """Top 5 (saved query, user name) pairs of the report day by runs, counted as half the log rows."""
     as_of = default_as_of(spark, folder, ("query_audit",), as_of)
     return reports.most_run_saved_queries(
         _read(spark, folder, "query_audit"), _read(spark, folder, "users"), _read(spark, folder, "saved_queries"), as_of, k
@@ -81,16 +83,19 @@ def most_run_saved_queries(spark: SparkSession, folder: str, as_of=None, k: int
 
 
 def most_active_users(spark: SparkSession, folder: str, as_of=None, k: int = reports.MOST_ACTIVE_USERS_K) -> DataFrame:
+    """Top 10 users of the report day by saved-query log rows, one row per user id."""
     as_of = default_as_of(spark, folder, ("query_audit",), as_of)
     return reports.most_active_users(_read(spark, folder, "query_audit"), _read(spark, folder, "users"), as_of, k)
 
 
 def slowest_api_calls(spark: SparkSession, folder: str, as_of=None, k: int = reports.SLOWEST_API_CALLS_K) -> DataFrame:
+    """The report day's 5 slowest single API calls by whole seconds, with the caller's name."""
     as_of = default_as_of(spark, folder, ("api_calls",), as_of)
     return reports.slowest_api_calls(_read(spark, folder, "api_calls"), _read(spark, folder, "users"), as_of, k)
 
 
 def slowest_statements(spark: SparkSession, folder: str, as_of=None, k: int = reports.SLOWEST_STATEMENTS_K) -> DataFrame:
+    """The report day's 5 slowest slow-log statements, SQL_NO_CACHE ones left out."""
     as_of = default_as_of(spark, folder, ("slow_log",), as_of)
     return reports.slowest_statements(_read(spark, folder, "slow_log"), as_of, k)
 
@@ -99,6 +104,7 @@ def slowest_statements(spark: SparkSession, folder: str, as_of=None, k: int = re
 
 
 def slowest_saved_queries_by_day(spark: SparkSession, folder: str, first_day=None, last_day=None) -> DataFrame:
+    """slowest_saved_queries for every day of a range, each day ranked on its own."""
     lo, hi = default_range(spark, folder, ("query_audit",), first_day, last_day)
     return reports.slowest_saved_queries_by_day(
         _read(spark, folder, "query_audit"), _read(spark, folder, "users"), _read(spark, folder, "saved_queries"), ReportDays.daily(lo, hi)
@@ -106,6 +112,7 @@ def slowest_saved_queries_by_day(spark: SparkSession, folder: str, first_day=Non
 
 
 def most_run_saved_queries_by_day(spark: SparkSession, folder: str, first_day=None, last_day=None) -> DataFrame:
+    """most_run_saved_queries for every day of a range, each day ranked on its own."""
     lo, hi = default_range(spark, folder, ("query_audit",), first_day, last_day)
     return reports.most_run_saved_queries_by_day(
         _read(spark, folder, "query_audit"), _read(spark, folder, "users"), _read(spark, folder, "saved_queries"), ReportDays.daily(lo, hi)
@@ -113,16 +120,19 @@ def most_run_saved_queries_by_day(spark: SparkSession, folder: str, first_day=No
 
 
 def most_active_users_by_day(spark: SparkSession, folder: str, first_day=None, last_day=None) -> DataFrame:
+    """most_active_users for every day of a range, each day ranked on its own."""
     lo, hi = default_range(spark, folder, ("query_audit",), first_day, last_day)
     return reports.most_active_users_by_day(_read(spark, folder, "query_audit"), _read(spark, folder, "users"), ReportDays.daily(lo, hi))
 
 
 def slowest_api_calls_by_day(spark: SparkSession, folder: str, first_day=None, last_day=None) -> DataFrame:
+    """slowest_api_calls for every day of a range, each day ranked on its own."""
     lo, hi = default_range(spark, folder, ("api_calls",), first_day, last_day)
     return reports.slowest_api_calls_by_day(_read(spark, folder, "api_calls"), _read(spark, folder, "users"), ReportDays.daily(lo, hi))
 
 
 def slowest_statements_by_day(spark: SparkSession, folder: str, first_day=None, last_day=None) -> DataFrame:
+    """slowest_statements for every day of a range, each day ranked on its own."""
     lo, hi = default_range(spark, folder, ("slow_log",), first_day, last_day)
     return reports.slowest_statements_by_day(_read(spark, folder, "slow_log"), ReportDays.daily(lo, hi))
 
@@ -131,33 +141,40 @@ def slowest_statements_by_day(spark: SparkSession, folder: str, first_day=None,
 
 
 def saved_query_run_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-history runs, users, first and last run and run times per saved query id."""
     return usage.saved_query_run_stats(_read(spark, folder, "query_audit"), _read(spark, folder, "saved_queries"))
 
 
 def saved_query_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, distinct users and longest run per day and saved query id, for trend charts."""
     return usage.saved_query_daily_usage(_read(spark, folder, "query_audit"))
 
 
 def unused_saved_queries(spark: SparkSession, folder: str, first_day=None, last_day=None) -> DataFrame:
+    """Saved queries nobody ran during the range: candidates for clean-up."""
     lo, hi = default_range(spark, folder, ("query_audit",), first_day, last_day)
     return usage.unused_saved_queries(_read(spark, folder, "saved_queries"), _read(spark, folder, "query_audit"), lo, hi)
 
 
 def ad_hoc_query_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and day, the ad hoc (unsaved) runs the saved-query reports ignore."""
     return usage.ad_hoc_query_activity(_read(spark, folder, "query_audit"), _read(spark, folder, "users"))
 
 
 def audit_filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report day, how many audit rows survive each filter and join of the reports."""
     return usage.audit_filter_funnel(
         _read(spark, folder, "query_audit"), _read(spark, folder, "users"), _read(spark, folder, "saved_queries")
     )
 
 
 def approx_runtime_quantiles_by_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile run time per saved query id."""
     return usage.approx_runtime_quantiles_by_query(_read(spark, folder, "query_audit"))
 
 
 def runtime_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs unusually slow for their saved query, against a learnt per-query baseline."""
     return usage.runtime_anomalies(_read(spark, folder, "query_audit"), _read(spark, folder, "saved_queries"))
 
 
@@ -165,30 +182,37 @@ def runtime_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def api_endpoint_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls, finished calls, mean and longest duration per method and folded endpoint."""
     return api.api_endpoint_latency(_read(spark, folder, "api_calls"))
 
 
 def api_status_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls per day and response code with each code's share of the day."""
     return api.api_status_by_day(_read(spark, folder, "api_calls"))
 
 
 def long_running_api_calls(spark: SparkSession, folder: str, min_seconds: int = 60) -> DataFrame:
+    """Every finished API call that took at least ``min_seconds`` whole seconds."""
     return api.long_running_api_calls(_read(spark, folder, "api_calls"), min_seconds)
 
 
 def api_call_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls the slow-call report mishandles: unfinished, ending before start, unknown user."""
     return api.api_call_anomalies(_read(spark, folder, "api_calls"), _read(spark, folder, "users"))
 
 
 def api_concurrency_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls in flight at each minute start and calls started within the minute."""
     return api.api_concurrency_by_minute(_read(spark, folder, "api_calls"))
 
 
 def approx_api_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p95 and p99 call duration per method and endpoint."""
     return api.approx_api_latency_percentiles(_read(spark, folder, "api_calls"))
 
 
 def slowest_api_endpoints_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's 5 endpoints with the longest single finished call."""
     return api.slowest_api_endpoints_by_day(_read(spark, folder, "api_calls"))
 
 
@@ -196,22 +220,27 @@ def slowest_api_endpoints_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def slow_statement_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Slow statements grouped by shape (literals masked): executions and time."""
     return slowlog.slow_statement_digest(_read(spark, folder, "slow_log"))
 
 
 def slow_statements_by_db(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily slow-statement count and time per database schema."""
     return slowlog.slow_statements_by_db(_read(spark, folder, "slow_log"))
 
 
 def slow_statements_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Slow-statement count and time per database account and client host."""
     return slowlog.slow_statements_by_account(_read(spark, folder, "slow_log"))
 
 
 def invalid_utf8_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Slow-log statements whose text is not well-formed UTF-8."""
     return slowlog.invalid_utf8_statements(_read(spark, folder, "slow_log"))
 
 
 def top_statement_digests_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's 5 statement shapes with the most total time."""
     return slowlog.top_statement_digests_by_day(_read(spark, folder, "slow_log"))
 
 
@@ -219,35 +248,42 @@ def top_statement_digests_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and day, queries run and API calls made."""
     return activity.user_daily_activity(
         _read(spark, folder, "query_audit"), _read(spark, folder, "api_calls"), _read(spark, folder, "users")
     )
 
 
 def shared_display_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Display names held by more than one user, which the per-name rankings merge."""
     return activity.shared_display_names(_read(spark, folder, "users"))
 
 
 def inactive_account_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity of accounts whose status is not Active, for access review."""
     return activity.inactive_account_activity(
         _read(spark, folder, "users"), _read(spark, folder, "query_audit"), _read(spark, folder, "api_calls")
     )
 
 
 def top_user_days(spark: SparkSession, folder: str, first_day=None, last_day=None) -> DataFrame:
+    """How often and how high each user ranked among a day's 10 most active users."""
     lo, hi = default_range(spark, folder, ("query_audit",), first_day, last_day)
     return activity.top_user_days(_read(spark, folder, "query_audit"), _read(spark, folder, "users"), lo, hi)
 
 
 def user_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's runs and calls grouped into sessions split by idle gaps."""
     return activity.user_sessions(_read(spark, folder, "query_audit"), _read(spark, folder, "api_calls"), gap_minutes)
 
 
 def approx_distinct_users_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct active users per day across the audit and API logs."""
     return activity.approx_distinct_users_by_day(_read(spark, folder, "query_audit"), _read(spark, folder, "api_calls"))
 
 
 def hourly_load_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, calls, slow statements and slow seconds per day and hour."""
     return activity.hourly_load_profile(
         _read(spark, folder, "query_audit"), _read(spark, folder, "api_calls"), _read(spark, folder, "slow_log")
     )
@@ -257,16 +293,19 @@ def hourly_load_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_report(spark: SparkSession, folder: str, as_of=None, base: str = "") -> DataFrame:
+    """The report page's five sections for the report day, headers at rank 0, cells as display text."""
     as_of = default_as_of(spark, folder, ALL_LOGS, as_of)
     return daily.daily_report(spark, read_tables(spark, folder), as_of, base)
 
 
 def weekly_report(spark: SparkSession, folder: str, as_of=None, base: str = "") -> DataFrame:
+    """The five sections over the seven days ending on the report day."""
     as_of = default_as_of(spark, folder, ALL_LOGS, as_of)
     return daily.weekly_report(spark, read_tables(spark, folder), as_of, base)
 
 
 def daily_report_range(spark: SparkSession, folder: str, first_day=None, last_day=None, base: str = "") -> DataFrame:
+    """The daily report of every date in a range, one set of sections per date."""
     lo, hi = default_range(spark, folder, ALL_LOGS, first_day, last_day)
     return daily.daily_report_range(spark, read_tables(spark, folder), lo, hi, base)
 
@@ -300,25 +339,30 @@ def write_sections(spark: SparkSession, folder: str, as_of=None, base: str = "",
 
 
 def duplicate_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct rows and extra copies per log, to make replays visible."""
     return catalog.duplicate_log_rows(
         _read(spark, folder, "query_audit"), _read(spark, folder, "api_calls"), _read(spark, folder, "slow_log")
     )
 
 
 def display_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The report header label of every column of the five tables."""
     return catalog.display_labels(spark, read_tables(spark, folder))
 
 
 def base_url(spark: SparkSession, folder: str) -> DataFrame:
+    """The banner base URL (scheme, authority, path) of every page URL."""
     pages = spark.read.parquet(table_path(folder, "pages")).select(F.col("page_id").cast("long"), F.col("url").cast("string"))
     return catalog.page_base_urls(pages)
 
 
 def link_column(spark: SparkSession, folder: str, base: str = "") -> DataFrame:
+    """A 'Click here' link to every saved query."""
     return catalog.saved_query_links(_read(spark, folder, "saved_queries"), base)
 
 
 def sql_query(spark: SparkSession, folder: str, statement: str = catalog.DEFAULT_STATEMENT) -> DataFrame:
+    """Any Spark SQL statement over the five tables registered as views."""
     return catalog.sql_query(spark, read_tables(spark, folder), statement)
 
 
@@ -332,22 +376,27 @@ def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def load_query_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean audit rows of an export: typed, replays removed, with report_date."""
     return ingest.clean_log(_raw(spark, folder, "query_audit"), "query_audit")
 
 
 def load_api_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean API calls of an export: typed, replays removed, with report_date."""
     return ingest.clean_log(_raw(spark, folder, "api_calls"), "api_calls")
 
 
 def load_slow_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean slow-log rows of an export: typed, exact repeats removed, with report_date."""
     return ingest.clean_log(_raw(spark, folder, "slow_log"), "slow_log")
 
 
 def load_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The users snapshot, typed, failing on a NULL or repeated identifier."""
     return ingest.checked_dimension(_raw(spark, folder, "users"), "users")
 
 
 def load_saved_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved-queries snapshot, typed, failing on a NULL or repeated identifier."""
     return ingest.checked_dimension(_raw(spark, folder, "saved_queries"), "saved_queries")
 
 
@@ -357,12 +406,14 @@ def load_saved_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_query_run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run counts per day, saved query and user, maintained from the audit log as a stream."""
     out = work_folder(spark, "stream_query_run_counts")
     run_available(streams.start_query_run_counts(spark, export_glob(folder, "query_audit"), out, available_now=True))
     return streams.read_query_run_counts(spark, out)
 
 
 def stream_slowest_api_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's 5 slowest calls, maintained from the call log as a stream."""
     out = work_folder(spark, "stream_slowest_api_calls")
     users = _read(spark, folder, "users")
     run_available(streams.start_slowest_api_calls(spark, export_glob(folder, "api_calls"), users, out, available_now=True))
@@ -370,12 +421,14 @@ def stream_slowest_api_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_slowest_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's 5 slowest statements, maintained from the slow log as a stream."""
     out = work_folder(spark, "stream_slowest_statements")
     run_available(streams.start_slowest_statements(spark, export_glob(folder, "slow_log"), out, available_now=True))
     return streams.read_slowest_statements(spark, out)
 
 
 def stream_daily_report(spark: SparkSession, folder: str, base: str = "", server_url: str = "") -> DataFrame:
+    """Each day's report cells and page, maintained as the three logs stream in."""
     out = work_folder(spark, "stream_daily_report")
     sources = {name: export_glob(folder, name) for name in ALL_LOGS}
     query = streams.start_daily_report(

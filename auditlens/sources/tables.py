@@ -16,6 +16,9 @@ class MissingColumnsError(ValueError):
     """An input lacks a column its declared schema requires."""
 
 
+PARTITION_COLUMN = "report_date"
+
+
 def conform(df: DataFrame, schema: T.StructType, table: str = "input") -> DataFrame:
     """Select the declared columns of ``schema`` from ``df``, cast to their types.
 
@@ -23,15 +26,17 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "input") -> DataFr
     under the session's ANSI setting, so with ANSI on (the Spark 4 default) a value
     that does not convert fails the job rather than turning into NULL. Casts that
     are already of the right type are removed by the optimizer and keep filter
-    pushdown into the Parquet scan.
+    pushdown into the Parquet scan. The ``report_date`` partition column of an
+    ingested table is kept, so date filters can prune its partitions.
     """
     present = {c.lower(): c for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
         raise MissingColumnsError(f"{table} lacks columns {missing}")
-    return df.select(
-        *[F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    columns = [F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields]
+    if PARTITION_COLUMN in present and PARTITION_COLUMN not in schema.fieldNames():
+        columns.append(F.col(present[PARTITION_COLUMN]).cast("date").alias(PARTITION_COLUMN))
+    return df.select(*columns)
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -74,6 +79,17 @@ def read_tables(spark: SparkSession, folder: str) -> LogTables:
     return LogTables(**{name: read_table(spark, table_path(folder, name), name) for name in SCHEMAS})
 
 
+def read_clean_tables(spark: SparkSession, folder: str) -> LogTables:
+    """Read tables written by the ingestion jobs: logs as date-partitioned
+    folders ``folder/<log>`` and dimensions as their newest snapshot
+    ``folder/<dimension>``."""
+    from auditlens.sources.ingest import read_snapshot
+
+    logs = {name: conform(spark.read.parquet(os.path.join(folder, name)), SCHEMAS[name], name) for name in ("query_audit", "api_calls", "slow_log")}
+    dims = {name: conform(read_snapshot(spark, os.path.join(folder, name)), SCHEMAS[name], name) for name in ("users", "saved_queries")}
+    return LogTables(**logs, **dims)
+
+
 def register_views(tables: LogTables, prefix: str = "") -> None:
     """Register every table as a temporary view named after it."""
     for name, df in tables.as_dict().items():

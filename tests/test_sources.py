@@ -83,3 +83,27 @@ def test_jdbc_partitioned_read(spark, scratch):
     df = read_jdbc_table(spark, url, "API_CALLS", "api_calls", options, "IDENTIFIER", 1, 6, 3)
     assert df.rdd.getNumPartitions() == 3
     assert sorted(r.identifier for r in df.collect()) == sorted(r.identifier for r in t.api_calls.collect())
+
+
+def test_reports_on_ingested_tables_prune_partitions(spark, scratch, data_root):
+    import contextlib
+    import io
+
+    from auditlens.plans import reports
+    from auditlens.sources.tables import read_clean_tables, read_tables
+
+    raw = read_tables(spark, os.path.join(data_root, "odd"))
+    for name in ("query_audit", "api_calls", "slow_log"):
+        ingest_log(spark, getattr(raw, name), name, os.path.join(scratch, name))
+    for name in ("users", "saved_queries"):
+        write_snapshot(checked_dimension(getattr(raw, name), name), os.path.join(scratch, name), "1")
+    clean = read_clean_tables(spark, scratch)
+    as_of = "2024-03-11"
+    got = reports.most_run_saved_queries(clean.query_audit, clean.users, clean.saved_queries, as_of)
+    want = reports.most_run_saved_queries(raw.query_audit, raw.users, raw.saved_queries, as_of)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        got.explain("formatted")
+    assert "PartitionFilters: [isnotnull(report_date" in out.getvalue()
+    assert "report_date#" in out.getvalue() and "2024-03-10" in out.getvalue()
