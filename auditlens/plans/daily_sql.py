@@ -95,11 +95,15 @@ def report_cells_sql(keep: Callable[[str], str], report_date: Callable[[str], st
     heads = " UNION ALL ".join(
         f"SELECT {n} AS section, '{t}' AS section_title, [{', '.join(repr(h) for h in hs)}] AS cells" for n, t, hs in _HEADERS
     )
+    head_structs = ", ".join(
+        f"{{'section': {n}, 'section_title': '{t}', 'cells': [{', '.join(repr(h) for h in hs)}]}}" for n, t, hs in _HEADERS
+    )
     return f"""
 WITH dates AS (SELECT unnest(generate_series(CAST({dates.split('|')[0]} AS TIMESTAMP), CAST({dates.split('|')[1]} AS TIMESTAMP), INTERVAL 1 DAY))::DATE AS report_date),
 titles AS ({heads}),
 body AS ({s1} UNION ALL {s2} UNION ALL {s3} UNION ALL {s4} UNION ALL {s5})
-SELECT d.report_date, t.section, t.section_title, 0 AS rank, t.cells FROM dates d, titles t
+SELECT report_date, h.section, h.section_title, 0 AS rank, h.cells
+FROM (SELECT report_date, unnest([{head_structs}]) AS h FROM dates)
 UNION ALL
 SELECT b.report_date, b.section, t.section_title, b.rank, b.cells FROM body b JOIN titles t ON b.section = t.section
 """
