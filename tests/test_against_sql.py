@@ -49,3 +49,14 @@ def test_odd_rows(spark, data_root, name, sql):
 def test_sf001(spark, data_root, name, sql):
     folder = os.path.join(data_root, "sf0.01")
     oracle.assert_same(getattr(jobs, name)(spark, folder), oracle.duck(folder), sql)
+
+
+@pytest.mark.parametrize("name", ["api_concurrency_by_minute", "daily_report_range", "user_sessions"])
+def test_results_ignore_session_time_zone(spark, data_root, name):
+    folder = os.path.join(data_root, "odd")
+    sql = dict(CASES)[name]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        oracle.assert_same(getattr(jobs, name)(spark, folder), oracle.duck(folder), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

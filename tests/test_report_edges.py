@@ -80,3 +80,15 @@ def test_range_equals_single_days(spark):
         assert [r.asDict() for r in single] == [
             {k: v for k, v in r.asDict().items() if k != "report_date"} for r in ranged.where(ranged.report_date == day).orderBy("rank").collect()
         ]
+
+
+def test_present_hides_one_named_column(spark):
+    from auditlens.plans.presentation import present
+
+    df = spark.createDataFrame([(1, 7, "x", None)], "rank int, query_id long, query string, note string")
+    # The id links before it is hidden, as a URL column when there is no title.
+    cells, labels = present(df, "", drop="query_id")
+    assert labels == ["Query", "Note", "URL"]
+    assert cells.first().cells == ["x", "", '<a href="/addedit?queryId=7" target="_blank">Click here</a>']
+    _, with_link = present(df, "/b", drop=())
+    assert with_link == ["Query Id", "Query", "Note", "URL"]
