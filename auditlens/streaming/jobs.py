@@ -24,6 +24,7 @@ from auditlens.functions.urls import base_url
 from auditlens.plans import reports
 from auditlens.plans.daily import CELL_COLUMNS, HIDDEN_COLUMNS, SECTION_HEADERS, SECTION_TITLES
 from auditlens.plans.presentation import header_rows, present, render_pages, render_sections
+from auditlens.plans.saved_sections import saved_query_sections
 from auditlens.schemas import SCHEMAS
 from auditlens.sources.ingest import ingest_log
 from auditlens.streaming.common import (
@@ -246,29 +247,28 @@ def start_daily_report(
 
 
 def _cells_for(spark, paths, users, saved_queries, dates, base) -> DataFrame:
+    """Cells of ``dates``: audit sections from the clean audit rows of those
+    dates, API and statement sections from their stored candidates."""
     days = ReportDays.daily(dates[0], dates[-1])
-    empty_audit = spark.createDataFrame([], SCHEMAS["query_audit"])
     audit = rows_on(spark, paths["audit"], dates)
-    audit = empty_audit if audit is None else audit.drop("report_date")
-    ranked = [
-        reports.slowest_saved_queries_by_day(audit, users, saved_queries, days),
-        reports.most_run_saved_queries_by_day(audit, users, saved_queries, days),
-        reports.most_active_users_by_day(audit, users, days),
-    ]
-    api = _ranked_api_calls(spark, paths["api"], dates) if table_exists(spark, paths["api"]) else None
-    slow = _ranked_statements(spark, paths["slow"], dates) if table_exists(spark, paths["slow"]) else None
-    ranked += [api, slow]
+    parts = []
+    if audit is not None:
+        parts.append(saved_query_sections(audit, users, saved_queries, days, base))
+    ranked = []
+    if table_exists(spark, paths["api"]):
+        ranked.append((4, _ranked_api_calls(spark, paths["api"], dates)))
+    if table_exists(spark, paths["slow"]):
+        ranked.append((5, _ranked_statements(spark, paths["slow"], dates)))
+    for number, part in ranked:
+        cells, _ = present(part, base, drop=HIDDEN_COLUMNS[number - 1])
+        parts.append(cells.select("report_date", F.lit(number).alias("section"), F.col("rank").cast("int"), "cells"))
+    titles = F.element_at(F.array(*[F.lit(t) for t in SECTION_TITLES]), F.col("section"))
     date_list = spark.createDataFrame([(d,) for d in dates], "report_date date")
-    result = None
-    for number, (title, hidden, part) in enumerate(zip(SECTION_TITLES, HIDDEN_COLUMNS, ranked), start=1):
-        if part is None:
-            continue
+    result = header_rows(date_list, list(zip(range(1, 6), SECTION_TITLES, SECTION_HEADERS)))
+    for part in parts:
         part = part.where(F.col("report_date").isin(dates))
-        cells, labels = present(part, base, drop=hidden)
-        rows = cells.select("report_date", F.lit(number).alias("section"), F.lit(title).alias("section_title"), F.col("rank").cast("int"), "cells")
-        result = rows if result is None else result.unionByName(rows)
-    head = header_rows(date_list, list(zip(range(1, 6), SECTION_TITLES, SECTION_HEADERS)))
-    return (head if result is None else head.unionByName(result)).select(*CELL_COLUMNS)
+        result = result.unionByName(part.select("report_date", "section", titles.alias("section_title"), "rank", "cells"))
+    return result.select(*CELL_COLUMNS)
 
 
 def read_report_cells(spark: SparkSession, out_dir: str) -> DataFrame:
