@@ -32,14 +32,28 @@ def top_k_distinct(
     """Top k distinct rows per partition, where exact copies count once.
 
     ``identity`` must separate any two rows that are not copies of each other
-    (a row key, or every column for a keyless log). Copies then tie on the whole
-    ordering and share one dense rank, so ranks 1..k are the k best distinct
-    rows; dropping copies afterwards touches only those few rows instead of
-    shuffling the whole input to deduplicate it first.
+    (a row key, or every column for a keyless log); with it the ordering is
+    total except between copies, which tie and share one dense rank.
+
+    Two steps keep the work proportional to k, not to the input, even when one
+    row is replayed a huge number of times:
+
+    1. Within each input split, keep the rows of dense rank 1..k. Spark runs
+       this as a per-task group limit, and because the split is part of the
+       window key, the copies of one row stay spread over the splits they came
+       in instead of meeting in one task.
+    2. Collapse copies (map-side, by hash aggregation) and rank the few
+       surviving candidates per partition.
     """
     order = list(order_by) + [F.col(c).asc_nulls_last() for c in identity]
+    split = "_input_split"
+    per_split = Window.partitionBy(*partition_by, split).orderBy(*order)
+    local = (
+        df.withColumn(split, F.spark_partition_id())
+        .withColumn(rank_col, F.dense_rank().over(per_split))
+        .where(F.col(rank_col) <= k)
+        .drop(rank_col, split)
+    )
+    candidates = local.dropDuplicates()
     window = Window.partitionBy(*partition_by).orderBy(*order)
-    ranked = df.withColumn(rank_col, F.dense_rank().over(window)).where(F.col(rank_col) <= k)
-    # Copies are equal in every column, rank included, so whole-row dedup
-    # removes exactly them (and stays a hash aggregate whatever the types).
-    return ranked.dropDuplicates()
+    return candidates.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= k)

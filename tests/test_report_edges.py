@@ -92,3 +92,18 @@ def test_present_hides_one_named_column(spark):
     assert cells.first().cells == ["x", "", '<a href="/addedit?queryId=7" target="_blank">Click here</a>']
     _, with_link = present(df, "/b", drop=())
     assert with_link == ["Query Id", "Query", "Note", "URL"]
+
+
+def test_many_copies_of_one_call_count_once(spark):
+    from auditlens.schemas import SCHEMAS
+
+    t = tables(spark)
+    hot = t.api_calls.where("identifier = 2")
+    from pyspark.sql import functions as F
+
+    # A made-up replay storm: one call repeated 3000 times over several partitions.
+    copies = hot.select("*", F.explode(F.sequence(F.lit(1), F.lit(3000))).alias("n")).drop("n").repartition(8)
+    calls = t.api_calls.unionByName(copies).repartition(8)
+    got = _rows(reports.slowest_api_calls(calls, t.users, AS_OF), "rank", "url", "time_taken")
+    assert got == [(1, "/b", 61), (2, "/a", 1), (3, "/d", -1), (4, "/c", None)]
+    assert SCHEMAS["api_calls"].fieldNames() == calls.columns
