@@ -48,3 +48,23 @@ def test_no_python_and_no_sort_aggregate(spark, folder, name):
 def test_dimensions_broadcast_when_small(spark, folder):
     plan = _plan(jobs.slowest_api_calls(spark, folder, as_of="2024-03-16"))
     assert "BroadcastHashJoin" in plan
+
+
+def _batch_job_names():
+    import inspect
+
+    skip = {"write_sections"}
+    return sorted(
+        name
+        for name, fn in vars(jobs).items()
+        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith(("_", "stream_"))
+        and name not in skip and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
+        and "logs" not in inspect.signature(fn).parameters
+    )
+
+
+@pytest.mark.parametrize("name", _batch_job_names())
+def test_no_pairwise_joins(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    for marker in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert marker not in plan
