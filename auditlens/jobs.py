@@ -156,6 +156,13 @@ def unused_saved_queries(spark: SparkSession, folder: str, first_day=None, last_
     return usage.unused_saved_queries(_read(spark, folder, "saved_queries"), _read(spark, folder, "query_audit"), lo, hi)
 
 
+def saved_query_author_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per saved-query author: queries written and run, users, runs and longest run."""
+    return usage.saved_query_author_activity(
+        _read(spark, folder, "query_audit"), _read(spark, folder, "saved_queries"), _read(spark, folder, "users")
+    )
+
+
 def ad_hoc_query_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and day, the ad hoc (unsaved) runs the saved-query reports ignore."""
     return usage.ad_hoc_query_activity(_read(spark, folder, "query_audit"), _read(spark, folder, "users"))

@@ -156,3 +156,35 @@ def runtime_anomalies(
         F.round("z_score", 3).alias("z_score"),
         "baseline_runs",
     )
+
+
+def saved_query_author_activity(query_audit: DataFrame, saved_queries: DataFrame, users: DataFrame) -> DataFrame:
+    """Per author of saved queries: how many queries they wrote, how many of those
+    were run, by how many users, how often and how long the longest run took.
+
+    Runs are aggregated per saved query first (partial aggregation, so a hot
+    query costs one row per task), then joined to the queries' authors, so the
+    join sees one row per saved query rather than one per run.
+    """
+    runs = _saved_runs(query_audit, "run_by", "time_to_finish")
+    per_query_user = runs.groupBy("query_id", "run_by").agg(
+        F.count(F.lit(1)).alias("runs"), F.max("time_to_finish").alias("max_ms")
+    )
+    authored = saved_queries.select(F.col("identifier").alias("query_id"), F.col("created_by").alias("author_id"))
+    per_author_runs = per_query_user.join(authored, "query_id").groupBy("author_id").agg(
+        F.countDistinct("query_id").alias("queries_run"),
+        F.countDistinct("run_by").alias("users"),
+        F.sum("runs").cast("long").alias("runs"),
+        F.max("max_ms").alias("max_ms"),
+    )
+    written = authored.groupBy("author_id").agg(F.count(F.lit(1)).alias("queries_written"))
+    result = written.join(per_author_runs, "author_id", "left").join(user_names(users, "author_id"), "author_id", "left")
+    return result.select(
+        "author_id",
+        "name",
+        "queries_written",
+        F.coalesce("queries_run", F.lit(0)).cast("long").alias("queries_run"),
+        F.coalesce("users", F.lit(0)).cast("long").alias("users"),
+        F.coalesce("runs", F.lit(0)).cast("long").alias("runs"),
+        "max_ms",
+    )

@@ -59,3 +59,20 @@ SELECT report_date, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE kept AND user_known AND query_known) AS BIGINT) AS known_query
 FROM r GROUP BY report_date
 """
+
+SAVED_QUERY_AUTHOR_ACTIVITY_SQL = f"""
+WITH runs AS (
+    SELECT s.created_by AS author_id, a.query_id, a.run_by, a.time_to_finish
+    FROM {_DEDUP_AUDIT} a JOIN saved_queries s ON a.query_id = s.identifier
+),
+per_author AS (
+    SELECT author_id, count(DISTINCT query_id) AS queries_run, count(DISTINCT run_by) AS users, count(*) AS runs,
+           max(time_to_finish) AS max_ms
+    FROM runs GROUP BY author_id
+),
+written AS (SELECT created_by AS author_id, count(*) AS queries_written FROM saved_queries GROUP BY created_by)
+SELECT w.author_id, u.first_name || ' ' || u.last_name AS name, CAST(w.queries_written AS BIGINT) AS queries_written,
+       CAST(coalesce(p.queries_run, 0) AS BIGINT) AS queries_run, CAST(coalesce(p.users, 0) AS BIGINT) AS users,
+       CAST(coalesce(p.runs, 0) AS BIGINT) AS runs, p.max_ms
+FROM written w LEFT JOIN per_author p ON w.author_id = p.author_id LEFT JOIN users u ON w.author_id = u.identifier
+"""
