@@ -31,13 +31,24 @@ def _calls(api_calls: DataFrame, *columns: str) -> DataFrame:
     return distinct_by_key(api_calls.select("identifier", *columns))
 
 
+def _routed_calls(api_calls: DataFrame) -> DataFrame:
+    """Distinct calls as (method, endpoint, start, end).
+
+    The endpoint is folded before replays are removed: copies fold to the same
+    endpoint, and the shuffle then carries the short endpoint instead of the
+    full URL with its query string.
+    """
+    routed = _route(api_calls.select("identifier", "method", "url", "call_start_time", "call_end_time")).drop("url")
+    return distinct_by_key(routed)
+
+
 def _route(df: DataFrame) -> DataFrame:
     return df.withColumn("method", F.upper("method")).withColumn("endpoint", endpoint(F.col("url")))
 
 
 def api_endpoint_latency(api_calls: DataFrame) -> DataFrame:
     """Calls, finished calls, mean and longest duration (ms) per method and endpoint."""
-    calls = _route(_calls(api_calls, "method", "url", "call_start_time", "call_end_time"))
+    calls = _routed_calls(api_calls)
     micros = micros_between(F.col("call_start_time"), F.col("call_end_time"))
     return calls.groupBy("method", "endpoint").agg(
         F.count(F.lit(1)).alias("calls"),
@@ -150,7 +161,7 @@ def approx_api_latency_percentiles(api_calls: DataFrame, accuracy: int = 10_000)
     Each group keeps a bounded quantile sketch, merged across tasks; the rank
     error is at most 1/accuracy of the group size.
     """
-    calls = _route(_calls(api_calls, "method", "url", "call_start_time", "call_end_time"))
+    calls = _routed_calls(api_calls)
     calls = calls.where(F.col("call_end_time") >= F.col("call_start_time")).withColumn(
         "ms", truncating_div(micros_between(F.col("call_start_time"), F.col("call_end_time")), 1000)
     )
@@ -165,7 +176,7 @@ def approx_api_latency_percentiles(api_calls: DataFrame, accuracy: int = 10_000)
 def slowest_api_endpoints_by_day(api_calls: DataFrame, k: int = 5) -> DataFrame:
     """Each start date's k endpoints with the longest single finished call."""
     calls = api_calls.where(F.col("call_end_time").isNotNull())
-    calls = _route(_calls(calls, "method", "url", "call_start_time", "call_end_time"))
+    calls = _routed_calls(calls)
     per_endpoint = calls.groupBy(F.to_date("call_start_time").alias("report_date"), "method", "endpoint").agg(
         F.count(F.lit(1)).alias("calls"),
         F.max(elapsed_seconds(F.col("call_start_time"), F.col("call_end_time"))).alias("max_seconds"),
