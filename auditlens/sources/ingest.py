@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,14 +92,30 @@ def ingest_log(spark: SparkSession, raw: DataFrame, name: str, table_path: str)
     return dates
 
 
+class DuplicateKeyError(ValueError):
+    """A dimension export has a NULL or repeated identifier."""
+
+
 def checked_dimension(raw: DataFrame, name: str) -> DataFrame:
-    """Typed rows of dimension ``name``; evaluating them fails if ``identifier``
-    is NULL or repeats. Values are kept exactly as stored."""
+    """Typed rows of dimension ``name``, after checking that ``identifier`` is
+    never NULL and never repeats (raises :class:`DuplicateKeyError` otherwise).
+
+    The check is one aggregation per identifier with partial counts per task,
+    so even an identifier repeated across a large share of the rows is counted
+    without gathering its rows in one place. Values are kept exactly as stored.
+    """
     typed = strict_conform(raw, name)
-    checked = typed.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("identifier")))
-    bad = F.col("identifier").isNull() | (F.col("_copies") > 1)
-    message = F.concat(F.lit(f"{name}.identifier is NULL or repeats: "), F.coalesce(F.col("identifier").cast("string"), F.lit("NULL")))
-    return checked.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True))).drop("_copies")
+    offenders = (
+        typed.groupBy("identifier")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("identifier").isNull() | (F.col("copies") > 1))
+        .limit(3)
+        .collect()
+    )
+    if offenders:
+        shown = ", ".join(f"{r['identifier']} ({r['copies']} rows)" for r in offenders)
+        raise DuplicateKeyError(f"{name}.identifier is NULL or repeats: {shown}")
+    return typed
 
 
 def write_snapshot(dimension: DataFrame, path: str, version: str | None = None) -> str:
