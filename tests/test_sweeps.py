@@ -19,6 +19,7 @@ def _calls():
         (4, 2, "PUT", "/c", None, T(2024, 3, 10, 0, 3, 59, 999999), None),
         (5, 3, "GET", "/d", 500, T(2024, 3, 10, 0, 5, 0), T(2024, 3, 10, 0, 4, 0)),
         (6, 3, "GET", "/e", 200, T(2024, 3, 11, 23, 59, 0), T(2024, 3, 12, 0, 0, 0)),
+        (7, 4, "GET", "/f", 200, T(2024, 3, 7, 6, 0, 30), T(2024, 3, 9, 1, 0, 0)),  # spans a day without other calls
     ]
     return rows + [rows[0]]  # a replay
 
