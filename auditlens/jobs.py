@@ -35,9 +35,13 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def event_date_span(spark: SparkSession, folder: str, logs: tuple[str, ...]) -> tuple[dt.date, dt.date]:
     """First and last calendar date on which any of ``logs`` has an event."""
-    spans = [
-        _read(spark, folder, name).select(F.to_date(F.col(EVENT_TIME[name])).alias("d")) for name in logs
-    ]
+    spans = []
+    for name in logs:
+        df = _read(spark, folder, name)
+        # An ingested table carries the event date as its partition column, which
+        # Spark answers from the folder layout without reading the time column.
+        day = F.col("report_date") if "report_date" in df.columns else F.to_date(F.col(EVENT_TIME[name]))
+        spans.append(df.select(day.alias("d")))
     union = spans[0]
     for other in spans[1:]:
         union = union.unionByName(other)
