@@ -68,3 +68,10 @@ def test_no_pairwise_joins(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
     for marker in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert marker not in plan
+
+
+@pytest.mark.parametrize("name", ["daily_report", "daily_report_range", "weekly_report"])
+def test_report_page_reads_each_log_once(spark, folder, name):
+    plan = _plan(getattr(jobs, name)(spark, folder))
+    for log in ("query_audit", "api_calls", "slow_log"):
+        assert plan.count(f"{log}.parquet]") == 1, log
