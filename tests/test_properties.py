@@ -66,3 +66,41 @@ def test_slowest_calls_match_brute_force(spark, draws):
     assert [tuple(r) for r in one_partition.collect()] == expected
     shorter = reports.slowest_api_calls_by_day(calls, users, days, 3).drop("report_date").orderBy("rank")
     assert [tuple(r) for r in shorter.collect()] == expected[:3]
+
+
+run = st.tuples(
+    st.one_of(st.none(), st.integers(10, 13)),  # saved query; 13 is unknown
+    st.integers(1, 6),  # user; 6 is unknown
+    st.integers(-600, 86_400 + 600),  # seconds from the report day's start
+    st.one_of(st.none(), st.integers(-3_000, 9_000)),  # milliseconds
+    st.sampled_from(["select 1", "x LIMIT 0, 101", None]),
+    st.integers(1, 2),  # copies
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(run, min_size=0, max_size=30))
+def test_single_pass_sections_equal_separate_reports(spark, draws):
+    from auditlens.plans.presentation import present
+    from auditlens.plans.saved_sections import saved_query_sections
+
+    rows = []
+    for ident, (query, user, offset, ms, text, copies) in enumerate(draws):
+        at = DAY + dt.timedelta(seconds=offset, microseconds=500_000 if offset % 7 == 0 else 0)
+        rows += [(ident, query, user, "Data", at, ms, text)] * copies
+    audit = spark.createDataFrame(rows, SCHEMAS["query_audit"])
+    users = spark.createDataFrame(USERS, SCHEMAS["users"])
+    saved = spark.createDataFrame([(10, "A&B", 1, None, "{}"), (11, None, 1, None, "{}"), (12, "C", 2, None, "{}")], SCHEMAS["saved_queries"])
+    days = ReportDays.daily(DAY.date(), (DAY + dt.timedelta(days=1)).date())
+    combined = saved_query_sections(audit, users, saved, days, "/q")
+    separate = [
+        (1, reports.slowest_saved_queries_by_day(audit, users, saved, days), ("query_id",)),
+        (2, reports.most_run_saved_queries_by_day(audit, users, saved, days), ("query_id",)),
+        (3, reports.most_active_users_by_day(audit, users, days), ("run_by",)),
+    ]
+    want = []
+    for number, df, hidden in separate:
+        cells, _ = present(df, "/q", drop=hidden)
+        want += [(str(r.report_date), number, r.rank, tuple(r.cells)) for r in cells.collect()]
+    got = [(str(r.report_date), r.section, r.rank, tuple(r.cells)) for r in combined.collect()]
+    assert sorted(got) == sorted(want)
