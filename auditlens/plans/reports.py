@@ -48,23 +48,26 @@ def reportable_saved_runs(query_audit: DataFrame, days: ReportDays, exclude: str
     return rows.select("report_date", "identifier", "query_id", "run_by", "time_to_finish")
 
 
-def distinct_saved_runs(query_audit: DataFrame, days: ReportDays, exclude: str = FIRST_PAGE_FETCH) -> DataFrame:
+def distinct_saved_runs(
+    query_audit: DataFrame, days: ReportDays, exclude: str = FIRST_PAGE_FETCH, replays_removed: bool = False
+) -> DataFrame:
     """Reportable saved-query runs with replays removed (one row per identifier).
 
     The run-count reports share this exact projection, so in one plan (the
     report page) Spark reuses its shuffle instead of repeating it.
     """
-    return distinct_by_key(reportable_saved_runs(query_audit, days, exclude).select("report_date", "identifier", "query_id", "run_by"))
+    runs = reportable_saved_runs(query_audit, days, exclude).select("report_date", "identifier", "query_id", "run_by")
+    return runs if replays_removed else distinct_by_key(runs)
 
 
-def saved_runs_per_user(query_audit: DataFrame, days: ReportDays) -> DataFrame:
+def saved_runs_per_user(query_audit: DataFrame, days: ReportDays, replays_removed: bool = False) -> DataFrame:
     """Distinct reportable runs per (report_date, query_id, run_by).
 
     The most-run and most-active reports both start from this aggregate, so
     in one plan (the report page) Spark computes its shuffles once and reuses
     them.
     """
-    return distinct_saved_runs(query_audit, days).groupBy("report_date", "query_id", "run_by").agg(
+    return distinct_saved_runs(query_audit, days, replays_removed=replays_removed).groupBy("report_date", "query_id", "run_by").agg(
         F.count(F.lit(1)).alias("runs")
     )
 
@@ -102,10 +105,19 @@ def slowest_saved_queries_by_day(
 
 
 def most_run_saved_queries_by_day(
-    query_audit: DataFrame, users: DataFrame, saved_queries: DataFrame, days: ReportDays, k: int = MOST_RUN_SAVED_QUERIES_K
+    query_audit: DataFrame,
+    users: DataFrame,
+    saved_queries: DataFrame,
+    days: ReportDays,
+    k: int = MOST_RUN_SAVED_QUERIES_K,
+    replays_removed: bool = False,
 ) -> DataFrame:
-    """(saved query, user name) pairs ranked by run count, counted as half the log rows."""
-    per_user = saved_runs_per_user(query_audit, days)
+    """(saved query, user name) pairs ranked by run count, counted as half the log rows.
+
+    ``replays_removed`` skips the replay removal (a shuffle) for audit rows
+    that are already unique per identifier, such as an ingested table.
+    """
+    per_user = saved_runs_per_user(query_audit, days, replays_removed)
     grouped = _per_name(per_user, users, saved_queries).groupBy("report_date", "query_id", "title", "name").agg(
         halved_count(F.sum("runs")).alias("count")
     )
@@ -119,13 +131,13 @@ def most_run_saved_queries_by_day(
 
 
 def most_active_users_by_day(
-    query_audit: DataFrame, users: DataFrame, days: ReportDays, k: int = MOST_ACTIVE_USERS_K
+    query_audit: DataFrame, users: DataFrame, days: ReportDays, k: int = MOST_ACTIVE_USERS_K, replays_removed: bool = False
 ) -> DataFrame:
     """Users ranked by saved-query log rows (not halved), one row per user id.
 
     The saved query need not exist; users sharing a display name stay apart.
     """
-    per_user = saved_runs_per_user(query_audit, days).groupBy("report_date", "run_by").agg(
+    per_user = saved_runs_per_user(query_audit, days, replays_removed).groupBy("report_date", "run_by").agg(
         F.sum("runs").cast("long").alias("count")
     )
     ranked = top_k(join_user(per_user, users, "run_by"), ["report_date"], [F.col("count").desc(), F.col("run_by").asc()], k)

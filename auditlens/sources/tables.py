@@ -59,6 +59,9 @@ class LogTables:
     saved_queries: DataFrame
     api_calls: DataFrame
     slow_log: DataFrame
+    # True when the logs are already unique per row key (ingested tables), so
+    # reports can skip replay removal.
+    replays_removed: bool = False
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {
@@ -87,7 +90,7 @@ def read_clean_tables(spark: SparkSession, folder: str) -> LogTables:
 
     logs = {name: conform(spark.read.parquet(os.path.join(folder, name)), SCHEMAS[name], name) for name in ("query_audit", "api_calls", "slow_log")}
     dims = {name: conform(read_snapshot(spark, os.path.join(folder, name)), SCHEMAS[name], name) for name in ("users", "saved_queries")}
-    return LogTables(**logs, **dims)
+    return LogTables(**logs, **dims, replays_removed=True)
 
 
 def register_views(tables: LogTables, prefix: str = "") -> None:

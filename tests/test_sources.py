@@ -107,3 +107,21 @@ def test_reports_on_ingested_tables_prune_partitions(spark, scratch, data_root):
         got.explain("formatted")
     assert "PartitionFilters: [isnotnull(report_date" in out.getvalue()
     assert "report_date#" in out.getvalue() and "2024-03-10" in out.getvalue()
+
+
+def test_clean_tables_skip_replay_removal(spark, scratch, data_root):
+    from auditlens.plans import daily
+    from auditlens.sources.tables import read_clean_tables, read_tables
+
+    raw = read_tables(spark, os.path.join(data_root, "odd"))
+    for name in ("query_audit", "api_calls", "slow_log"):
+        ingest_log(spark, getattr(raw, name), name, os.path.join(scratch, name))
+    for name in ("users", "saved_queries"):
+        write_snapshot(checked_dimension(getattr(raw, name), name), os.path.join(scratch, name), "1")
+    clean = read_clean_tables(spark, scratch)
+    assert clean.replays_removed and not raw.replays_removed
+    as_tuples = [
+        sorted((r.section, r.rank, tuple(r.cells)) for r in daily.daily_report(spark, t, "2024-03-11").collect())
+        for t in (clean, raw)
+    ]
+    assert as_tuples[0] == as_tuples[1]
