@@ -165,11 +165,12 @@ def approx_api_latency_percentiles(api_calls: DataFrame, accuracy: int = 10_000)
     calls = calls.where(F.col("call_end_time") >= F.col("call_start_time")).withColumn(
         "ms", truncating_div(micros_between(F.col("call_start_time"), F.col("call_end_time")), 1000)
     )
-    return calls.groupBy("method", "endpoint").agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.percentile_approx("ms", 0.5, accuracy).alias("p50_ms"),
-        F.percentile_approx("ms", 0.95, accuracy).alias("p95_ms"),
-        F.percentile_approx("ms", 0.99, accuracy).alias("p99_ms"),
+    # One sketch per group answers all three quantiles.
+    grouped = calls.groupBy("method", "endpoint").agg(
+        F.count(F.lit(1)).alias("calls"), F.percentile_approx("ms", [0.5, 0.95, 0.99], accuracy).alias("q")
+    )
+    return grouped.select(
+        "method", "endpoint", "calls", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"), F.col("q")[2].alias("p99_ms")
     )
 
 

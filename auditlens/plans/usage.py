@@ -115,11 +115,10 @@ def approx_runtime_quantiles_by_query(query_audit: DataFrame, accuracy: int = 10
     error is at most 1/accuracy of the group size.
     """
     runs = _saved_runs(query_audit, "time_to_finish").where(F.col("time_to_finish").isNotNull())
-    return runs.groupBy("query_id").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.percentile_approx("time_to_finish", 0.5, accuracy).alias("median_ms"),
-        F.percentile_approx("time_to_finish", 0.95, accuracy).alias("p95_ms"),
+    grouped = runs.groupBy("query_id").agg(
+        F.count(F.lit(1)).alias("runs"), F.percentile_approx("time_to_finish", [0.5, 0.95], accuracy).alias("q")
     )
+    return grouped.select("query_id", "runs", F.col("q")[0].alias("median_ms"), F.col("q")[1].alias("p95_ms"))
 
 
 def runtime_anomalies(
