@@ -104,3 +104,29 @@ def test_single_pass_sections_equal_separate_reports(spark, draws):
         want += [(str(r.report_date), number, r.rank, tuple(r.cells)) for r in cells.collect()]
     got = [(str(r.report_date), r.section, r.rank, tuple(r.cells)) for r in combined.collect()]
     assert sorted(got) == sorted(want)
+
+
+def _fold(url):
+    """Plain-Python endpoint folding: cut, collapse slashes, trim, digit segments, lower-case."""
+    if url is None:
+        return None
+    path = url
+    for mark in "?#":
+        path = path.split(mark, 1)[0]
+    while "//" in path:
+        path = path.replace("//", "/")
+    if len(path) > 1 and path.endswith("/"):
+        path = path[:-1]
+    parts = ["{id}" if p and p.isascii() and p.isdigit() else p for p in path.split("/")]
+    return "/".join(parts).lower()
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="/?#0123456789aBz.%é", max_size=14)), min_size=1, max_size=20))
+def test_endpoint_folding_matches_plain_python(spark, urls):
+    from pyspark.sql import functions as F
+
+    from auditlens.functions.urls import endpoint
+
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    assert [r[0] for r in df.select(endpoint(F.col("u"))).collect()] == [_fold(u) for u in urls]
