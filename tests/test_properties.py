@@ -130,3 +130,24 @@ def test_endpoint_folding_matches_plain_python(spark, urls):
 
     df = spark.createDataFrame([(u,) for u in urls], "u string")
     assert [r[0] for r in df.select(endpoint(F.col("u"))).collect()] == [_fold(u) for u in urls]
+
+
+def _digest(query):
+    """Plain-Python statement digest with the same masking rules."""
+    import regex
+
+    masked = regex.sub(r"'[^']*(?:''[^']*)*'", "?", query)
+    masked = regex.sub(r"(?<![\p{L}0-9_])[0-9]+(?:\.[0-9]+)?", "?", masked)
+    masked = regex.sub(r"[ \t\n\x0b\f\r]+", " ", masked)
+    return masked.strip(" ").lower()
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet="SELECT where=x_1'. \n\t0123456789é", max_size=30), min_size=1, max_size=20))
+def test_digest_matches_plain_python(spark, queries):
+    from pyspark.sql import functions as F
+
+    from auditlens.functions.text import statement_digest
+
+    df = spark.createDataFrame([(q,) for q in queries], "q string")
+    assert [r[0] for r in df.select(statement_digest(F.col("q"))).collect()] == [_digest(q) for q in queries]
