@@ -151,3 +151,32 @@ def test_digest_matches_plain_python(spark, queries):
 
     df = spark.createDataFrame([(q,) for q in queries], "q string")
     assert [r[0] for r in df.select(statement_digest(F.col("q"))).collect()] == [_digest(q) for q in queries]
+
+
+def _base_url(url):
+    """Plain-Python banner URL by the same rules: split, lower the scheme, drop
+    last-segment parameters and one trailing slash; an unpaired bracket fails."""
+    import re
+
+    if url is None:
+        return None
+    m = re.match(r"^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(?://([^/?#]*))?([^?#]*)", url)
+    scheme, authority, path = (m.group(1) or "").lower(), m.group(2) or "", m.group(3)
+    if ("[" in authority) != ("]" in authority):
+        return "Unknown Server URL"
+    last = path.rfind("/")
+    head, tail = path[: last + 1], path[last + 1 :]
+    path = head + tail.split(";", 1)[0]
+    joined = f"{scheme}://{authority}{path}"
+    return joined[:-1] if joined.endswith("/") else joined
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="hH:/?#;[]@a1.+-x ", max_size=18)), min_size=1, max_size=20))
+def test_base_url_matches_plain_python(spark, urls):
+    from pyspark.sql import functions as F
+
+    from auditlens.functions.urls import base_url
+
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    assert [r[0] for r in df.select(base_url(F.col("u"))).collect()] == [_base_url(u) for u in urls]
