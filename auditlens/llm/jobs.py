@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm import bpe, fingerprints, language, mixing, quality_rules, sharding, successors
+from auditlens.llm import bpe, chats, fingerprints, language, mixing, model_scores as scores, near_duplicates as near, passages, quality_rules
+from auditlens.llm import sharding, successors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,3 +103,31 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     model = language.train(docs.where(~held_out))
     return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 13 words that an earlier document has, as a digest."""
+    cut = passages.remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+    kept = mixing.words(F.col("text"))
+    return cut.select(
+        "doc_id",
+        (F.size(kept) + F.col("n_removed")).cast("long").alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 85% at least."""
+    return near.group_near_duplicates(_table(spark, folder, "documents"), width=3, percent=85)
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more every document reads like one of good, harmless quality than like any other."""
+    wanted = _table(spark, folder, "labels").where("quality = 1 and toxic = 0")
+    return scores.score_documents(_table(spark, folder, "documents"), wanted)
+
+
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """The turns of all conversations that are not the beginning of a longer one, ready for training."""
+    return chats.render_conversations(_table(spark, folder, "conversations"))

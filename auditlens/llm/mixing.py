@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditlens.llm.common import words
+from auditlens.llm.common import WORD, words
 
 KEY_BITS = 52
 
