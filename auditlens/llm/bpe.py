@@ -129,11 +129,15 @@ def vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
-def encode(df: DataFrame, definition: str, text: str = "text", ids: str = "ids", keep_text: bool = False) -> DataFrame:
+def encode(
+    df: DataFrame, definition: str, text: str = "text", ids: str = "ids", keep_text: bool = False, decoded: str | None = None
+) -> DataFrame:
     """Add the token ids of every whole text, an empty list for a null or empty one.
 
     ``definition`` is the content of the vocabulary file. The text is dropped
-    unless ``keep_text``. A column already called ``ids`` is replaced.
+    unless ``keep_text``. With ``decoded``, a column of that name has what the
+    ids decode to, which spares a second pass over them. Columns that already
+    have one of the new names are replaced.
     """
     ship_package(df.sparkSession)
     sent = df.sparkSession.sparkContext.broadcast(definition)
@@ -145,10 +149,15 @@ def encode(df: DataFrame, definition: str, text: str = "text", ids: str = "ids",
             found = [encoder.encode(t) for t in batch.column(batch.schema.get_field_index(text)).to_pylist()]
             offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
             values = np.fromiter(chain.from_iterable(found), np.int32, offsets[-1])
-            yield with_columns(batch, dropped, **{ids: pa.ListArray.from_arrays(offsets, values)})
-
-    fields = [f for f in df.schema.fields if f.name not in dropped and f.name != ids]
-    return df.mapInArrow(run, T.StructType([*fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+            new = {ids: pa.ListArray.from_arrays(offsets, values)}
+            if decoded:
+                new[decoded] = encoder.decode(new[ids])
+            yield with_columns(batch, dropped, **new)
+        encoder.known.clear()  # the worker lives on and may do other work next
+
+    new = [T.StructField(ids, T.ArrayType(T.IntegerType()))] + ([T.StructField(decoded, T.StringType())] if decoded else [])
+    fields = [f for f in df.schema.fields if f.name not in dropped | {f.name for f in new}]
+    return df.mapInArrow(run, T.StructType([*fields, *new]))
 
 
 def decode(df: DataFrame, definition: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

@@ -88,8 +88,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
     definition = vocabulary_definition()
-    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), definition)
-    return bpe.decode(encoded, definition).select(
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode(docs, definition, decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

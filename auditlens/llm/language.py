@@ -56,6 +56,9 @@ class Model:
     places: Places = field(default_factory=Places)
     scores: np.ndarray | None = None
 
+    def forget(self) -> None:
+        self.places, self.scores = Places(), np.zeros((0, len(self.languages)), np.float32)
+
     def features(self, words: list[str]) -> np.ndarray:
         """Affixes, letter n-grams and lexicons of words, as rows of the weights.
 
@@ -76,7 +79,7 @@ class Model:
     def emissions(self, words: list[str]) -> np.ndarray:
         """What each word says for each language; distinct words are scored once per worker."""
         if self.scores is None or len(self.places) > WORDS_KEPT:
-            self.places, self.scores = Places(), np.zeros((0, len(self.languages)), np.float32)
+            self.forget()
         found = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         new, self.places.new = self.places.new, []
         for at in range(0, len(new), 20_000):
@@ -210,6 +213,7 @@ def identify(df: DataFrame, model: Model, text: str = "text", keep_text: bool =
         for batch in slices(batches):
             names, scores = label_texts(sent.value, batch.column(batch.schema.get_field_index(text)).to_pylist())
             yield with_columns(batch, dropped, lang_pred=pa.array(names, pa.string()), score=pa.array(scores))
+        sent.value.forget()  # the worker lives on and may do other work next
 
     fields = [f for f in df.schema.fields if f.name not in dropped | {"lang_pred", "score"}]
     new = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]

@@ -45,8 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document and the text that they decode to."""
-    definition = vocabulary_definition()
-    return bpe.decode(bpe.encode(docs, definition), definition)
+    return bpe.encode(docs, vocabulary_definition(), decoded="decoded")
 
 
 STAGES = [

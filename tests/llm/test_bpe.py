@@ -25,3 +25,5 @@ def test_tokens_equal_the_tokenizers_library(spark, vocabulary_file):
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert row["ids"] == ids
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
+    one_pass = bpe.encode(docs, definition, decoded="decoded").select("doc_id", "ids", "decoded")
+    assert one_pass.exceptAll(bpe.decode(encoded, definition).select("doc_id", "ids", "decoded")).count() == 0
