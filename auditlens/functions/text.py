@@ -15,7 +15,8 @@ FIRST_PAGE_FETCH = "limit 0, 101"
 NO_CACHE_PATTERN = "%SQL_NO_CACHE%"
 
 # A single-quoted SQL string; a doubled '' inside stays part of it.
-_QUOTED_STRING = r"'[^']*(?:''[^']*)*'"
+# Possessive, so that a literal of any length is matched without backtracking.
+_QUOTED_STRING = r"(?:'[^']*+')++"
 # A number not glued to the end of an identifier: digits with an optional fraction.
 _NUMBER = r"(?<![\p{L}0-9_])[0-9]+(?:\.[0-9]+)?"
 

@@ -9,7 +9,8 @@ the optimizer then shuffles only those.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -36,3 +37,13 @@ def distinct_by_key(df: DataFrame, key: str | list[str] = "identifier") -> DataF
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per distinct whole row; NULL compares equal to NULL."""
     return df.dropDuplicates()
+
+
+def distinct_statements(slow_log: DataFrame, **derived: Column) -> DataFrame:
+    """One row per distinct slow-log row, with a digest in place of ``sql_text``.
+
+    Rows are compared by the SHA-256 of their statement, so statements of any
+    length are not shuffled. What a report needs of the text is passed as
+    ``derived`` columns, which are computed first.
+    """
+    return slow_log.withColumns(derived).withColumn("sql_text", F.sha2("sql_text", 256)).dropDuplicates()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.functions.time import ReportDays, epoch_micros, micros_to_seconds
-from auditlens.operators.dedup import distinct_by_key, distinct_rows
+from auditlens.operators.dedup import distinct_by_key, distinct_statements
 from auditlens.operators.joins import user_names
 from auditlens.plans.reports import MOST_ACTIVE_USERS_K, most_active_users_by_day
 
@@ -136,7 +136,7 @@ def hourly_load_profile(query_audit: DataFrame, api_calls: DataFrame, slow_log:
     calls = distinct_by_key(api_calls.select("identifier", "call_start_time")).select(
         F.col("call_start_time").alias("ts"), F.lit(0).alias("q"), F.lit(1).alias("a"), F.lit(0).alias("s"), F.lit(0).cast("long").alias("us")
     )
-    statements = distinct_rows(slow_log).select(
+    statements = distinct_statements(slow_log).select(
         F.col("start_time").alias("ts"), F.lit(0).alias("q"), F.lit(0).alias("a"), F.lit(1).alias("s"), F.col("query_time").alias("us")
     )
     events = runs.unionByName(calls).unionByName(statements)

@@ -30,7 +30,7 @@ def duplicate_log_rows(query_audit: DataFrame, api_calls: DataFrame, slow_log: D
     parts = [
         _copies(query_audit.select("identifier"), ["identifier"], "query_audit"),
         _copies(api_calls.select("identifier"), ["identifier"], "api_calls"),
-        _copies(slow_log, slow_log.columns, "slow_log"),
+        _copies(slow_log.withColumn("sql_text", F.sha2("sql_text", 256)), slow_log.columns, "slow_log"),
     ]
     result = parts[0]
     for part in parts[1:]:

@@ -12,17 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions.text import decode_utf8, is_well_formed_utf8, statement_digest
-from auditlens.operators.dedup import distinct_rows
+from auditlens.operators.dedup import distinct_rows, distinct_statements
 from auditlens.operators.ranking import top_k
 
 
-def _statements(slow_log: DataFrame) -> DataFrame:
-    return distinct_rows(slow_log)
-
-
 def slow_statement_digest(slow_log: DataFrame) -> DataFrame:
     """Executions, total and longest duration, and rows examined per digest."""
-    rows = _statements(slow_log).withColumn("digest", statement_digest(decode_utf8(F.col("sql_text"))))
+    rows = distinct_statements(slow_log, digest=statement_digest(decode_utf8(F.col("sql_text"))))
     return rows.groupBy("digest").agg(
         F.count(F.lit(1)).alias("executions"),
         F.sum("query_time").alias("total_query_us"),
@@ -33,7 +29,7 @@ def slow_statement_digest(slow_log: DataFrame) -> DataFrame:
 
 def slow_statements_by_db(slow_log: DataFrame) -> DataFrame:
     """Statement count, total and longest duration and lock time per date and database."""
-    rows = _statements(slow_log)
+    rows = distinct_statements(slow_log)
     return rows.groupBy(F.to_date("start_time").alias("report_date"), "db").agg(
         F.count(F.lit(1)).alias("statements"),
         F.sum("query_time").alias("total_query_us"),
@@ -54,7 +50,7 @@ def host_of(user_host):
 
 def slow_statements_by_account(slow_log: DataFrame) -> DataFrame:
     """Statement count, total and longest duration and lock time per account and host."""
-    rows = _statements(slow_log)
+    rows = distinct_statements(slow_log)
     return rows.groupBy(account_of(F.col("user_host")).alias("account"), host_of(F.col("user_host")).alias("host")).agg(
         F.count(F.lit(1)).alias("statements"),
         F.sum("query_time").alias("total_query_us"),
@@ -66,7 +62,7 @@ def slow_statements_by_account(slow_log: DataFrame) -> DataFrame:
 def invalid_utf8_statements(slow_log: DataFrame) -> DataFrame:
     """Statements whose text is not well-formed UTF-8, with the text as displayed."""
     bad = slow_log.where(~is_well_formed_utf8(F.col("sql_text")))
-    return _statements(bad).select(
+    return distinct_rows(bad).select(
         "start_time",
         "thread_id",
         "query_time",
@@ -77,7 +73,7 @@ def invalid_utf8_statements(slow_log: DataFrame) -> DataFrame:
 
 def top_statement_digests_by_day(slow_log: DataFrame, k: int = 5) -> DataFrame:
     """Each start date's k digests with the most total statement time."""
-    rows = _statements(slow_log).withColumn("digest", statement_digest(decode_utf8(F.col("sql_text"))))
+    rows = distinct_statements(slow_log, digest=statement_digest(decode_utf8(F.col("sql_text"))))
     per_digest = rows.groupBy(F.to_date("start_time").alias("report_date"), "digest").agg(
         F.count(F.lit(1)).alias("executions"), F.sum("query_time").alias("total_query_us")
     )

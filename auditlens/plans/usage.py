@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.functions.text import FIRST_PAGE_FETCH, contains_ignoring_ascii_case
@@ -84,14 +84,16 @@ def ad_hoc_query_activity(query_audit: DataFrame, users: DataFrame) -> DataFrame
 
 def audit_filter_funnel(query_audit: DataFrame, users: DataFrame, saved_queries: DataFrame, exclude: str = FIRST_PAGE_FETCH) -> DataFrame:
     """Per report day, how many audit rows survive each step of the saved-query reports."""
+    # The text is reduced to the one answer that counts before rows are shuffled to remove replays.
+    wanted_text = F.coalesce(~contains_ignoring_ascii_case(F.col("query_sql"), exclude), F.lit(False)).alias("wanted_text")
     rows = distinct_by_key(
-        query_audit.where(inside_day_seconds(F.col("time_of_exec"))).select("identifier", "query_id", "run_by", "time_of_exec", "query_sql")
+        query_audit.where(inside_day_seconds(F.col("time_of_exec"))).select("identifier", "query_id", "run_by", "time_of_exec", wanted_text)
     )
     known_users = users.select(F.col("identifier").alias("run_by"), F.lit(True).alias("user_known"))
     known_queries = saved_queries.select(F.col("identifier").alias("query_id"), F.lit(True).alias("query_known"))
     flagged = rows.join(known_users, "run_by", "left").join(known_queries, "query_id", "left")
     with_id = F.col("query_id").isNotNull()
-    kept = with_id & F.coalesce(~contains_ignoring_ascii_case(F.col("query_sql"), exclude), F.lit(False))
+    kept = with_id & F.col("wanted_text")
     user_ok = kept & F.col("user_known").isNotNull()
     query_ok = user_ok & F.col("query_known").isNotNull()
 
@@ -122,25 +124,34 @@ def approx_runtime_quantiles_by_query(query_audit: DataFrame, accuracy: int = 10
 
 
 def runtime_anomalies(
-    query_audit: DataFrame, saved_queries: DataFrame, min_runs: int = 20, z_threshold: float = 3.0
+    query_audit: DataFrame, saved_queries: DataFrame, prior_runs: int = 5, z_threshold: float = 3.0
 ) -> DataFrame:
     """Runs that are unusually slow for their saved query.
 
     Each saved query's usual run time is learnt as the mean and standard
-    deviation of log(time_to_finish) over its positive runs (run times are
-    roughly log-normal). A run is flagged when its z-score on that scale
-    exceeds ``z_threshold``; queries with fewer than ``min_runs`` runs have no
-    baseline. The baseline is a per-query aggregate (partial sums per task), and
-    runs are matched to it by an equi-join on ``query_id``.
+    deviation of log(time_to_finish) over its other positive runs (run times are
+    roughly log-normal). Every baseline also counts ``prior_runs`` runs that are
+    spread like those of all queries, so a query with few runs of its own leans
+    on the rest and each timed run is scored. A run is flagged when its z-score
+    on that scale exceeds ``z_threshold``. The baseline is a per-query aggregate
+    (partial sums per task), matched to the runs by an equi-join on ``query_id``.
     """
     runs = _saved_runs(query_audit, "run_by", "time_of_exec", "time_to_finish").where(F.col("time_to_finish") > 0)
     runs = runs.withColumn("log_ms", F.log(F.col("time_to_finish").cast("double")))
-    baseline = (
-        runs.groupBy("query_id")
-        .agg(F.count(F.lit(1)).alias("baseline_runs"), F.avg("log_ms").alias("mu"), F.stddev_samp("log_ms").alias("sigma"))
-        .where((F.col("baseline_runs") >= min_runs) & (F.col("sigma") > 0))
+    sums = runs.groupBy("query_id").agg(
+        F.count(F.lit(1)).alias("baseline_runs"), F.sum("log_ms").alias("total"), F.sum(F.col("log_ms") ** 2).alias("squares")
+    )
+    every_query = Window.partitionBy()
+    share_of_all = lambda name: F.lit(prior_runs) * F.sum(name).over(every_query) / F.sum("baseline_runs").over(every_query)
+    baseline = sums.withColumns({"prior_total": share_of_all("total"), "prior_squares": share_of_all("squares")})
+    others = F.col("baseline_runs") - 1 + prior_runs
+    scored = (
+        runs.join(baseline, "query_id")
+        .withColumn("mu", (F.col("total") - F.col("log_ms") + F.col("prior_total")) / others)
+        .withColumn("spread", (F.col("squares") - F.col("log_ms") ** 2 + F.col("prior_squares")) / others - F.col("mu") ** 2)
+        .withColumn("sigma", F.sqrt(F.greatest("spread", F.lit(1e-6))))
+        .withColumn("z_score", (F.col("log_ms") - F.col("mu")) / F.col("sigma"))
     )
-    scored = runs.join(baseline, "query_id").withColumn("z_score", (F.col("log_ms") - F.col("mu")) / F.col("sigma"))
     flagged = scored.where(F.col("z_score") > z_threshold)
     titles = saved_queries.select(F.col("identifier").alias("query_id"), "title")
     return flagged.join(titles, "query_id", "left").select(

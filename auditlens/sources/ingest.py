@@ -121,11 +121,19 @@ def checked_dimension(raw: DataFrame, name: str) -> DataFrame:
 def write_snapshot(dimension: DataFrame, path: str, version: str | None = None) -> str:
     """Write a checked dimension as a new snapshot version under ``path``.
 
-    Returns the version written. Earlier versions stay until the caller
-    removes them.
+    The version is written under a hidden name and renamed when complete, so
+    readers never see part of it. Returns the version written. Earlier versions
+    stay until the caller removes them.
     """
     version = version or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")[:17]
-    dimension.write.mode("errorifexists").parquet(os.path.join(path, f"version={version}"))
+    hidden, final = os.path.join(path, f"_writing-{version}"), os.path.join(path, f"version={version}")
+    dimension.write.mode("errorifexists").parquet(hidden)
+    context = dimension.sparkSession.sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    source, target = hadoop.Path(hidden), hadoop.Path(final)
+    files = source.getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(target) or not files.rename(source, target):
+        raise FileExistsError(f"snapshot {final} could not be published")
     return version
 
 

@@ -124,6 +124,18 @@ def _ranked_statements(spark: SparkSession, path: str, dates: list[dt.date] | No
     return reports.statement_output(reports.rank_statements(stored.withColumn("report_date", F.col("report_date").cast("date"))))
 
 
+API_CALL_RESULT = (
+    "report_date date, rank int, user_id long, name string, method string, "
+    "call_start_time timestamp_ntz, call_end_time timestamp_ntz, url string, time_taken long"
+)
+STATEMENT_RESULT = "report_date date, rank int, start_time timestamp_ntz, query string, time_taken long, database string"
+
+
+def _stored_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A result table, empty as long as no row has qualified."""
+    return spark.read.parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def start_slowest_api_calls(
     spark: SparkSession, source: str, users: DataFrame, out_dir: str, available_now: bool = False,
     interval: str | None = None, max_files_per_trigger: int | None = None,
@@ -134,7 +146,7 @@ def start_slowest_api_calls(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         dates = _append_api_candidates(spark, batch, users, candidates_path)
-        if dates:
+        if dates and table_exists(spark, candidates_path):  # a batch may hold no call that qualifies
             overwrite_dates(_ranked_api_calls(spark, candidates_path, dates), result_path)
 
     stream = log_stream(spark, source, "api_calls", max_files_per_trigger)
@@ -142,7 +154,7 @@ def start_slowest_api_calls(
 
 
 def read_slowest_api_calls(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "slowest_api_calls")).select(
+    return _stored_result(spark, os.path.join(out_dir, "slowest_api_calls"), API_CALL_RESULT).select(
         F.col("report_date").cast("date"), "rank", *reports.API_CALL_OUTPUT
     )
 
@@ -157,7 +169,7 @@ def start_slowest_statements(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         dates = _append_statement_candidates(spark, batch, candidates_path)
-        if dates:
+        if dates and table_exists(spark, candidates_path):  # a batch may hold no statement that qualifies
             overwrite_dates(_ranked_statements(spark, candidates_path, dates), result_path)
 
     stream = log_stream(spark, source, "slow_log", max_files_per_trigger)
@@ -165,7 +177,7 @@ def start_slowest_statements(
 
 
 def read_slowest_statements(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "slowest_statements")).select(
+    return _stored_result(spark, os.path.join(out_dir, "slowest_statements"), STATEMENT_RESULT).select(
         F.col("report_date").cast("date"), "rank", "start_time", "query", "time_taken", "database"
     )
 

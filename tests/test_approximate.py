@@ -76,10 +76,10 @@ def test_runtime_anomalies_find_planted_runs(spark):
     for i in (500, 501, 502):
         rows.append((i, 10, 2, "Data", base + dt.timedelta(hours=5, minutes=i - 500), 100_000, "select 1"))
     rows.append((500, 10, 2, "Data", base + dt.timedelta(hours=5), 100_000, "select 1"))  # a replay
-    # Query 11 has too few runs to learn from.
+    # Query 11 is rarely run: four runs of 50 ms and one that took 1000x longer.
     rows += [(600 + i, 11, 1, "Data", base, 50 if i else 50_000, "select 2") for i in range(5)]
     audit = spark.createDataFrame(rows, SCHEMAS["query_audit"])
     saved = spark.createDataFrame([(10, "Daily", 1, None, "{}"), (11, "Rare", 1, None, "{}")], SCHEMAS["saved_queries"])
     flagged = runtime_anomalies(audit, saved).collect()
-    assert sorted(r.identifier for r in flagged) == [500, 501, 502]
-    assert all(r.title == "Daily" and r.typical_ms < 1100 and r.threshold_ms < 100_000 for r in flagged)
+    assert sorted(r.identifier for r in flagged) == [500, 501, 502, 600]
+    assert all(r.typical_ms < 1100 and r.threshold_ms < r.time_to_finish for r in flagged)

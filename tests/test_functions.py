@@ -159,6 +159,8 @@ def test_statement_digest(spark):
         ("select * from t2 where v = 'it''s' and w=3.5\n  limit 10", "select * from t2 where v = ? and w=? limit ?"),
         ("  UPDATE x SET c1 = -7 ", "update x set c1 = -?"),
     ]
+    # A made-up literal of doubled quotes, far longer than a recursive match could take.
+    cases.append(("select 1 where x = '" + "''" * 200_000 + "'", "select ? where x = ?"))
     got = _one(spark, statement_digest(F.col("q")), [(q,) for q, _ in cases], "q string")
     assert got == [e for _, e in cases]
 
@@ -168,3 +170,8 @@ def test_report_days():
     week = ReportDays.trailing(dt.datetime(2024, 1, 16, 6), 7)
     assert (week.first_day, week.last_day, week.per_day) == (dt.date(2024, 1, 9), dt.date(2024, 1, 15), False)
     assert ReportDays.for_as_of("2024-01-16").upper == dt.datetime(2024, 1, 15, 23, 59, 59)
+
+
+def test_urls_ending_in_a_newline(spark):
+    assert _one(spark, base_url(F.col("u")), [("https://h/a/\n",)], "u string") == ["https://h/a/\n"]
+    assert _one(spark, endpoint(F.col("u")), [("/x/12\n",), ("/x/12/",)], "u string") == ["/x/12\n", "/x/{id}"]

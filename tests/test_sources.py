@@ -67,6 +67,9 @@ def test_dimension_snapshot(spark, scratch):
     write_snapshot(checked_dimension(t.users, "users"), path, "1")
     write_snapshot(checked_dimension(t.users.where("identifier < 3"), "users"), path, "2")
     assert read_snapshot(spark, path).count() == 2
+    # A write that stopped halfway leaves a hidden folder, which readers pass over.
+    t.users.limit(1).write.parquet(os.path.join(path, "_writing-3"))
+    assert read_snapshot(spark, path).count() == 2
     with pytest.raises(Exception, match="NULL or repeats"):
         checked_dimension(t.users.unionByName(t.users), "users").collect()
 
