@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions.text import FIRST_PAGE_FETCH, contains_ignoring_ascii_case
@@ -141,9 +141,11 @@ def runtime_anomalies(
     sums = runs.groupBy("query_id").agg(
         F.count(F.lit(1)).alias("baseline_runs"), F.sum("log_ms").alias("total"), F.sum(F.col("log_ms") ** 2).alias("squares")
     )
-    every_query = Window.partitionBy()
-    share_of_all = lambda name: F.lit(prior_runs) * F.sum(name).over(every_query) / F.sum("baseline_runs").over(every_query)
-    baseline = sums.withColumns({"prior_total": share_of_all("total"), "prior_squares": share_of_all("squares")})
+    share_of_all = lambda name: F.lit(prior_runs) * F.sum(name) / F.sum("baseline_runs")
+    prior = sums.agg(F.struct(share_of_all("total").alias("total"), share_of_all("squares").alias("squares"))).scalar()
+    baseline = sums.withColumn("prior", prior).select(
+        "*", F.col("prior.total").alias("prior_total"), F.col("prior.squares").alias("prior_squares")
+    )
     others = F.col("baseline_runs") - 1 + prior_runs
     scored = (
         runs.join(baseline, "query_id")

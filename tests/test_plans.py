@@ -75,3 +75,7 @@ def test_report_page_reads_each_log_once(spark, folder, name):
     plan = _plan(getattr(jobs, name)(spark, folder))
     for log in ("query_audit", "api_calls", "slow_log"):
         assert plan.count(f"{log}.parquet]") == 1, log
+
+
+def test_totals_of_all_queries_need_no_window(spark, folder):
+    assert "Window" not in _plan(jobs.runtime_anomalies(spark, folder))
