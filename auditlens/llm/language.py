@@ -161,9 +161,11 @@ def sample_texts(df: DataFrame, text: str, language: str, documents: int, words:
     key = F.xxhash64(text)
     known = df.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(language).alias("language"), key.alias("key"), text)
     order = Window.partitionBy("language").orderBy("key")
-    ranked = known.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= documents)
+    ranked = known.select("language", "key").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= documents)
+    chosen = known.join(F.broadcast(ranked.drop("rank")), ["language", "key"])
     start = F.pmod("key", F.greatest(F.size("tokens") - words, F.lit(0)) + 1).cast("int") + 1
-    rows = ranked.withColumn("tokens", tokens).select("language", "key", F.slice("tokens", start, words).alias("tokens")).collect()
+    cut = chosen.withColumn("tokens", tokens).select("language", "key", F.slice("tokens", start, words).alias("tokens"))
+    rows = cut.dropDuplicates(["language", "key"]).collect()
     samples: dict[str, dict[int, list[str]]] = {}
     for row in sorted(rows, key=lambda r: (r["language"], r["key"])):
         samples.setdefault(row["language"], {})[row["key"]] = row["tokens"]
