@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm import bpe, chats, fingerprints, language, mixing, model_scores as scores, near_duplicates as near, passages, quality_rules
-from auditlens.llm import sharding, successors
+from auditlens.llm import bpe, chats, divergence, fingerprints, language, mixing, model_scores as scores, near_duplicates as near, passages, quality_rules
+from auditlens.llm import search, sharding, successors, token_counts as tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -131,3 +131,20 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     """The turns of all conversations that are not the beginning of a longer one, ready for training."""
     return chats.render_conversations(_table(spark, folder, "conversations"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words mark each source."""
+    return divergence.compare_sources(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find where benchmarks leak from."""
+    return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def token_counts(spark: SparkSession, folder: str, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of ``limit`` tokens."""
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+    counted = tokens.count_tokens(docs, vocabulary_definition("byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

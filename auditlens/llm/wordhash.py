@@ -33,7 +33,7 @@ def _powers(length: int) -> np.ndarray:
     return np.cumprod(np.concatenate([[np.uint64(1)], np.full(max(length - 1, 0), FACTOR)]), dtype=np.uint64)
 
 
-def _column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and where each text starts in them; null texts are empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -43,7 +43,7 @@ def _column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(bytes, start of each word, end of each word, words of each text)."""
-    data, offsets = _column_bytes(texts)
+    data, offsets = column_bytes(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
         return data, none, none, np.zeros(len(texts), np.int64)
