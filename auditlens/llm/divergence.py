@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from auditlens.llm.batches import slices
 from auditlens.llm.common import materialize, ship_package
-from auditlens.llm.terms import spell_terms, term_table
+from auditlens.llm.terms import spell_terms, term_table, words_at
+from auditlens.llm.wordhash import word_hashes
 
 #: Added to every count, so that a term that a source lacks is rare there, not impossible.
 SMOOTHING = 5
 #: Probabilities are whole numbers of this fraction, which keeps every sum exact.
 UNIT = 1_000_000_000
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
+TERMS = term_table(digits=False)
 
 
 def collapse_copies(docs: DataFrame) -> DataFrame:
@@ -43,40 +45,51 @@ def collapse_copies(docs: DataFrame) -> DataFrame:
     return texts.join(sources, ["lang", "digest"]).select("lang", "text", "sources")
 
 
+def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each distinct key once, with the sums of its values."""
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return keys[order][first], *(np.add.reduceat(value[order], first) if len(first) else value for value in values)
+
+
+def _slice_counts(langs: pa.Array, texts: pa.Array, sources: pa.ListArray) -> pa.RecordBatch:
+    """The counts of one slice of collapsed texts."""
+    spelled = spell_terms(texts, TERMS)
+    hashes, sizes = word_hashes(spelled)
+    terms, example, place = np.unique(hashes, return_index=True, return_inverse=True)
+    found, times = np.unique(np.repeat(np.arange(len(sizes)), sizes) * max(len(terms), 1) + place, return_counts=True)
+    row, term = np.divmod(found, max(len(terms), 1))
+
+    # A text counts once for each source that has it; ``entry`` points to its terms again and again.
+    owner = pc.list_parent_indices(sources).to_numpy()
+    names, langs = sources.flatten().field("source").dictionary_encode(), langs.dictionary_encode()
+    groups = langs.indices.to_numpy()[owner].astype(np.int64) * len(names.dictionary) + names.indices.to_numpy()
+    first = np.searchsorted(row, np.arange(len(sizes) + 1))
+    repeats = (first[1:] - first[:-1])[owner]
+    entry = np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats - first[owner], repeats)
+    docs = np.repeat(sources.flatten().field("docs").to_numpy(), repeats)
+    keys, docs, counts = _summed(np.repeat(groups, repeats) * max(len(terms), 1) + term[entry], docs, docs * times[entry])
+
+    group, term = np.divmod(keys, max(len(terms), 1))
+    lang, source = np.divmod(group, max(len(names.dictionary), 1))
+    columns = [langs.dictionary.take(pa.array(lang)), names.dictionary.take(pa.array(source)), words_at(spelled, example).take(pa.array(term))]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(docs), pa.array(counts)], ["lang", "source", "term", "docs", "count"])
+
+
 def count_terms(texts: DataFrame) -> DataFrame:
-    """(lang, source, term, docs, count) over collapsed texts: documents with the term and its occurrences."""
+    """(lang, source, term, docs, count) over collapsed texts: documents with the term and its occurrences.
+
+    The rows of a term of a language are in one partition. Tasks send one row
+    for each source and slice of texts, however often the term occurs.
+    """
     ship_package(texts.sparkSession)
-    table = term_table(digits=False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 10_000, SLICE_BYTES):
-            found = pc.ascii_split_whitespace(spell_terms(batch.column(1), table))
-            terms = pa.table({"row": pc.list_parent_indices(found), "term": found.flatten()})
-            terms = terms.filter(pc.greater(pc.binary_length(terms["term"]), 0))
-            terms = terms.group_by(["row", "term"]).aggregate([([], "count_all")])
-            owners = batch.column(2)
-            # One line for every source of a text, which most texts have one of.
-            lines = pa.table({"row": pc.list_parent_indices(owners), "source": owners.flatten().field("source"), "docs": owners.flatten().field("docs")})
-            order = np.argsort(terms["row"].to_numpy(), kind="stable")
-            first = np.searchsorted(terms["row"].to_numpy()[order], np.arange(batch.num_rows + 1))
-            row = lines["row"].to_numpy()
-            sizes = first[row + 1] - first[row]
-            line = np.repeat(np.arange(len(row)), sizes)
-            place = order[np.arange(len(line)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[row][line]]
-            docs = lines["docs"].to_numpy()[line]
-            joined = pa.table({
-                "lang": batch.column(0).take(pa.array(row[line])),
-                "source": lines["source"].take(pa.array(line)),
-                "term": terms["term"].take(pa.array(place)),
-                "docs": docs,
-                "count": docs * terms["count_all"].to_numpy()[place],
-            })
-            summed = joined.group_by(["lang", "source", "term"]).aggregate([("docs", "sum"), ("count", "sum")])
-            summed = summed.select(["lang", "source", "term", "docs_sum", "count_sum"]).rename_columns(["lang", "source", "term", "docs", "count"])
-            yield from summed.cast(pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("docs", pa.int64()), ("count", pa.int64())])).to_batches()
+            yield _slice_counts(*batch.columns)
 
     counted = texts.select("lang", "text", "sources").mapInArrow(run, "lang string, source string, term string, docs long, count long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("count"))
+    return counted.repartition("term", "lang").groupBy("term", "lang", "source").agg(F.sum("docs").alias("docs"), F.sum("count").alias("count"))
 
 
 def probability(count: Column, total: Column, terms: Column) -> Column:
@@ -130,7 +143,7 @@ def compare_sources(docs: DataFrame, least_docs: int = 30, top: int = 50) -> Dat
     """
     docs = docs.select(*[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source", "text")])
     counts = count_terms(collapse_copies(docs))
-    by_term = Window.partitionBy("lang", "term")
+    by_term = Window.partitionBy("term", "lang")
     kept = counts.withColumns({"in_docs": F.sum("docs").over(by_term), "in_lang": F.sum("count").over(by_term)})
     kept = materialize(kept.where(F.col("in_docs") >= least_docs).select("lang", "source", "term", "count", "in_lang"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from auditlens.llm.wordhash import column_bytes
+from auditlens.llm.wordhash import column_bytes, word_bounds
 
 
 def term_table(digits: bool) -> np.ndarray:
@@ -26,3 +26,12 @@ def spell_terms(texts: pa.Array, table: np.ndarray) -> pa.Array:
     """The texts with their terms between blanks; null texts are empty."""
     data, offsets = column_bytes(texts)
     return pa.Array.from_buffers(pa.large_utf8(), len(texts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(table[data])])
+
+
+def words_at(texts: pa.Array, places: np.ndarray) -> pa.Array:
+    """The words at these places, counted over all texts in order."""
+    data, starts, ends, _ = word_bounds(texts)
+    lengths = (ends - starts)[places]
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    letters = data[np.arange(offsets[-1]) + np.repeat(starts[places] - offsets[:-1], lengths)]
+    return pa.Array.from_buffers(pa.utf8(), len(places), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
