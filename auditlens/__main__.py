@@ -16,7 +16,7 @@ import sys
 from auditlens import jobs
 from auditlens.session import build_session
 
-PARAMETERS = ("as_of", "first_day", "last_day", "base", "server_url", "min_seconds", "gap_minutes", "statement")
+PARAMETERS = ("as_of", "first_day", "last_day", "base", "server_url", "min_seconds", "gap_minutes", "statement", "release")
 
 
 def job_names() -> list[str]:

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.time import ReportDays, as_date
 from auditlens.functions.urls import base_url as base_url_of
-from auditlens.plans import activity, api, catalog, daily, presentation, reports, slowlog, usage
+from auditlens.plans import activity, anonymise, api, catalog, daily, filter_fields, load_context, presentation, releases, reports, slowlog, usage
 from auditlens.schemas import EVENT_TIME
 from auditlens.sources import ingest
 from auditlens.streaming import jobs as streams
@@ -189,6 +190,40 @@ def runtime_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return usage.runtime_anomalies(_read(spark, folder, "query_audit"), _read(spark, folder, "saved_queries"))
 
 
+def filter_field_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields saved queries filter on, and the run time of those queries, to choose indexes."""
+    return filter_fields.filter_field_usage(_read(spark, folder, "saved_queries"), _read(spark, folder, "query_audit"))
+
+
+# ---------------------------------------------------------------- both logs
+
+
+def release_comparison(spark: SparkSession, folder: str, release=None) -> DataFrame:
+    """Which saved queries and endpoints became slower or faster since ``release`` (default: the middle of the logs)."""
+    if release is None:
+        lo, hi = event_date_span(spark, folder, ("query_audit", "api_calls"))
+        release = lo + (hi - lo) // 2
+    release = dt.datetime.fromisoformat(str(release))
+    return releases.release_comparison(_read(spark, folder, "query_audit"), _read(spark, folder, "api_calls"), release)
+
+
+def run_load_context(spark: SparkSession, folder: str) -> DataFrame:
+    """What else was running when each query run started, to tell a slow query from a busy system."""
+    return load_context.run_load_context(
+        _read(spark, folder, "query_audit"), _read(spark, folder, "api_calls"), _read(spark, folder, "slow_log")
+    )
+
+
+def anonymised_logs(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Both logs with coded users and masked literals, for outside support.
+
+    The secret defaults to the environment variable AUDITLENS_SECRET. Without
+    either a new one is made and forgotten, so the codes match no other run's.
+    """
+    secret = secret or os.environ.get("AUDITLENS_SECRET") or secrets.token_hex(32)
+    return anonymise.anonymised_logs(_read(spark, folder, "query_audit"), _read(spark, folder, "api_calls"), secret)
+
+
 # ---------------------------------------------------------------- API call log
 
 

@@ -22,6 +22,7 @@ from auditlens.functions.time import (
 from auditlens.functions.urls import endpoint
 from auditlens.operators.dedup import distinct_by_key
 from auditlens.operators.ranking import top_k
+from auditlens.operators.running import running_totals
 
 MINUTE_MICROS = 60 * MICROS_PER_SECOND
 MINUTES_PER_DAY = 1440
@@ -31,7 +32,7 @@ def _calls(api_calls: DataFrame, *columns: str) -> DataFrame:
     return distinct_by_key(api_calls.select("identifier", *columns))
 
 
-def _routed_calls(api_calls: DataFrame) -> DataFrame:
+def routed_calls(api_calls: DataFrame) -> DataFrame:
     """Distinct calls as (method, endpoint, start, end).
 
     The endpoint is folded before replays are removed: copies fold to the same
@@ -48,7 +49,7 @@ def _route(df: DataFrame) -> DataFrame:
 
 def api_endpoint_latency(api_calls: DataFrame) -> DataFrame:
     """Calls, finished calls, mean and longest duration (ms) per method and endpoint."""
-    calls = _routed_calls(api_calls)
+    calls = routed_calls(api_calls)
     micros = micros_between(F.col("call_start_time"), F.col("call_end_time"))
     return calls.groupBy("method", "endpoint").agg(
         F.count(F.lit(1)).alias("calls"),
@@ -99,60 +100,31 @@ def api_call_anomalies(api_calls: DataFrame, users: DataFrame) -> DataFrame:
 def api_concurrency_by_minute(api_calls: DataFrame) -> DataFrame:
     """Calls in flight at each minute start, and calls started within the minute.
 
-    A sweep line: every finished call adds +1 at the first minute boundary at or
-    after its start and -1 at the first boundary at or after its end. Deltas are
-    summed per minute (partial aggregation, so busy minutes are cheap), and the
-    running total is taken per day with an offset carried from earlier days.
-    Everything after the first aggregate is bounded by the number of minutes
-    the log spans, not by the number of calls, and long calls cost two rows
-    instead of one per minute.
+    Every finished call adds one at the first minute at or after its start and
+    takes it back at the first minute at or after its end. The running total of
+    these changes is the number in flight; it holds until the next change, and
+    only minutes with a call in flight are filled in between. A long call costs
+    two rows, however many minutes it spans.
     """
     calls = _calls(api_calls, "call_start_time", "call_end_time")
-    start_us = epoch_micros(F.col("call_start_time"))
-    end_us = epoch_micros(F.col("call_end_time"))
-    floor_min = F.floor(start_us / F.lit(float(MINUTE_MICROS))).cast("long")
-    ceil_start = F.ceil(start_us / F.lit(float(MINUTE_MICROS))).cast("long")
-    ceil_end = F.ceil(end_us / F.lit(float(MINUTE_MICROS))).cast("long")
-    spans = F.col("call_end_time").isNotNull() & (ceil_start < ceil_end)
-    events = calls.select(
-        F.explode(
-            F.array_compact(
-                F.array(
-                    F.struct(floor_min.alias("idx"), F.lit(1).alias("started"), F.lit(0).alias("delta")),
-                    F.when(spans, F.struct(ceil_start.alias("idx"), F.lit(0).alias("started"), F.lit(1).alias("delta"))),
-                    F.when(spans, F.struct(ceil_end.alias("idx"), F.lit(0).alias("started"), F.lit(-1).alias("delta"))),
-                )
-            )
-        ).alias("e")
-    ).select("e.*")
-    per_minute = events.groupBy("idx").agg(F.sum("started").alias("started"), F.sum("delta").alias("delta"))
-    per_minute = per_minute.withColumn("day", F.floor(F.col("idx") / MINUTES_PER_DAY).cast("long"))
-
-    per_day = per_minute.groupBy("day").agg(F.sum("delta").alias("day_delta"))
-    days = per_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("day")
-    )
-    offsets = days.join(per_day, "day", "left").withColumn(
-        "offset",
-        F.coalesce(
-            F.sum("day_delta").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    )
-    grid = offsets.select(
-        "day", "offset", F.explode(F.sequence(F.col("day") * MINUTES_PER_DAY, F.col("day") * MINUTES_PER_DAY + MINUTES_PER_DAY - 1)).alias("idx")
-    )
-    filled = grid.join(per_minute.drop("day"), "idx", "left")
-    running = F.sum(F.coalesce("delta", F.lit(0))).over(
-        Window.partitionBy("day").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    counted = filled.select(
-        "idx",
-        (F.col("offset") + running).cast("long").alias("in_flight"),
+    minute_at_or_after = lambda column: F.ceil(epoch_micros(F.col(column)) / F.lit(float(MINUTE_MICROS)))
+    start, end = minute_at_or_after("call_start_time"), minute_at_or_after("call_end_time")
+    within = F.floor(epoch_micros(F.col("call_start_time")) / F.lit(float(MINUTE_MICROS)))
+    change = lambda minute, started, by: F.struct(
+        minute.cast("long").alias("minute"), F.lit(started).cast("long").alias("started"), F.lit(by).cast("long").alias("in_flight")
+    )
+    spans = F.col("call_end_time").isNotNull() & (start < end)
+    changes = calls.select(
+        F.explode(F.array_compact(F.array(change(within, 1, 0), F.when(spans, change(start, 0, 1)), F.when(spans, change(end, 0, -1))))).alias("c")
+    ).select("c.*")
+    totals = running_totals(changes, "minute", ["in_flight"], MINUTES_PER_DAY, 365 * MINUTES_PER_DAY)
+    started = changes.where("started > 0").groupBy("minute").agg(F.sum("started").alias("started"))
+    lasting = totals.where("in_flight > 0").select("in_flight", F.explode(F.sequence("minute", F.col("until") - 1)).alias("minute"))
+    return lasting.join(started, "minute", "full").select(
+        from_epoch_micros(F.col("minute") * MINUTE_MICROS).alias("minute"),
+        F.coalesce("in_flight", F.lit(0)).cast("long").alias("in_flight"),
         F.coalesce("started", F.lit(0)).cast("long").alias("started"),
     )
-    return counted.where((F.col("in_flight") > 0) | (F.col("started") > 0)).select(
-        from_epoch_micros(F.col("idx") * MINUTE_MICROS).alias("minute"), "in_flight", "started"
-    )
 
 
 def approx_api_latency_percentiles(api_calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -161,7 +133,7 @@ def approx_api_latency_percentiles(api_calls: DataFrame, accuracy: int = 10_000)
     Each group keeps a bounded quantile sketch, merged across tasks; the rank
     error is at most 1/accuracy of the group size.
     """
-    calls = _routed_calls(api_calls)
+    calls = routed_calls(api_calls)
     calls = calls.where(F.col("call_end_time") >= F.col("call_start_time")).withColumn(
         "ms", truncating_div(micros_between(F.col("call_start_time"), F.col("call_end_time")), 1000)
     )
@@ -177,7 +149,7 @@ def approx_api_latency_percentiles(api_calls: DataFrame, accuracy: int = 10_000)
 def slowest_api_endpoints_by_day(api_calls: DataFrame, k: int = 5) -> DataFrame:
     """Each start date's k endpoints with the longest single finished call."""
     calls = api_calls.where(F.col("call_end_time").isNotNull())
-    calls = _routed_calls(calls)
+    calls = routed_calls(calls)
     per_endpoint = calls.groupBy(F.to_date("call_start_time").alias("report_date"), "method", "endpoint").agg(
         F.count(F.lit(1)).alias("calls"),
         F.max(elapsed_seconds(F.col("call_start_time"), F.col("call_end_time"))).alias("max_seconds"),
