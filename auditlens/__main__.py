@@ -4,17 +4,22 @@ write the report files for a day or a date range.
     spark-submit --py-files auditlens.zip -m auditlens run slowest_api_calls /exports/latest --as-of 2024-03-16 --output /out/slow_calls
     spark-submit ... -m auditlens report /exports/latest /reports --first-day 2024-03-01 --last-day 2024-03-31 --base https://app.example.org
 
-``python -m auditlens list`` prints the job names.
+``python -m auditlens list`` prints the job names. The password of a database is
+read from the environment variable AUDITLENS_DB_PASSWORD.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 
 from auditlens import jobs
+from auditlens.plans import daily
 from auditlens.session import build_session
+from auditlens.sources.database import DURATIONS, Database
+from auditlens.sources.tables import read_tables
 
 PARAMETERS = ("as_of", "first_day", "last_day", "base", "server_url", "min_seconds", "gap_minutes", "statement", "release")
 
@@ -41,7 +46,14 @@ def main(argv: list[str] | None = None) -> int:
     report = sub.add_parser("report", help="write section files and pages for a day or a range (resumable)")
     report.add_argument("folder")
     report.add_argument("out_dir")
-    for p in (run, report):
+    report.add_argument("--replace", action="store_true", help="compute dates that are already written again")
+    database = sub.add_parser("database-report", help="write yesterday's report straight from the application's database")
+    database.add_argument("url", help="JDBC URL")
+    database.add_argument("out_dir")
+    database.add_argument("--durations", default="mysql", choices=sorted(DURATIONS), help="how the slow log keeps its durations")
+    database.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="option of Spark's JDBC source, e.g. driver or user")
+    database.add_argument("--table", action="append", default=[], metavar="NAME=VALUE", help="what a table is called there")
+    for p in (run, report, database):
         for name in PARAMETERS:
             p.add_argument("--" + name.replace("_", "-"), dest=name)
     args = parser.parse_args(argv)
@@ -50,6 +62,13 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
     spark = build_session(app_name=f"auditlens {args.command}")
+    if args.command == "database-report":
+        options = dict(text.split("=", 1) for text in args.option)
+        if password := os.environ.get("AUDITLENS_DB_PASSWORD"):
+            options["password"] = password
+        source = Database(args.url, options, dict(text.split("=", 1) for text in args.table), args.durations)
+        daily.run_database_report(spark, source, args.out_dir, args.as_of, args.base or "", args.server_url or "").count()
+        return 0
     if args.command == "run":
         fn = getattr(jobs, args.job)
         accepted = inspect.signature(fn).parameters
@@ -59,13 +78,10 @@ def main(argv: list[str] | None = None) -> int:
                 kwargs[key] = int(kwargs[key])
         fn(spark, args.folder, **kwargs).write.mode("overwrite").format(args.format).save(args.output)
         return 0
-    from auditlens.plans import daily
-    from auditlens.sources.tables import read_tables
-
     tables = read_tables(spark, args.folder)
     if args.first_day or args.last_day:
         lo, hi = jobs.default_range(spark, args.folder, jobs.ALL_LOGS, args.first_day, args.last_day)
-        written = daily.run_daily_report_range(spark, tables, args.out_dir, lo, hi, args.base or "", args.server_url or "")
+        written = daily.run_daily_report_range(spark, tables, args.out_dir, lo, hi, args.base or "", args.server_url or "", replace=args.replace)
         print(f"wrote {len(written)} report dates")
     else:
         as_of = jobs.default_as_of(spark, args.folder, jobs.ALL_LOGS, args.as_of)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditlens.schemas import EVENT_TIME, SCHEMAS
-from auditlens.sources.tables import MissingColumnsError
+from auditlens.operators.dedup import distinct_by_key, distinct_rows
+from auditlens.sources.tables import MissingColumnsError, check_units
 
 LOG_KEYS = {"query_audit": ["identifier"], "api_calls": ["identifier"], "slow_log": None}
 
@@ -35,6 +36,7 @@ def strict_conform(df: DataFrame, name: str) -> DataFrame:
     for field in schema.fields:
         source = df.schema[present[field.name.lower()]]
         col = F.col(present[field.name.lower()])
+        check_units(source.dataType, field.dataType, f"{name}.{field.name}")
         if source.dataType == field.dataType:
             columns.append(col.alias(field.name))
             continue
@@ -53,7 +55,7 @@ def clean_log(raw: DataFrame, name: str) -> DataFrame:
     """
     typed = strict_conform(raw, name)
     key = LOG_KEYS[name]
-    deduped = typed.dropDuplicates(key) if key else typed.dropDuplicates()
+    deduped = distinct_by_key(typed, key) if key else distinct_rows(typed)
     return deduped.withColumn("report_date", F.to_date(F.col(EVENT_TIME[name])))
 
 

@@ -16,9 +16,19 @@ class MissingColumnsError(ValueError):
     """An input lacks a column its declared schema requires."""
 
 
+class UnitError(TypeError):
+    """A duration arrives as a type that has no agreed unit when read as a number."""
+
+
 PARTITION_COLUMN = "report_date"
 
 
+def check_units(source: T.DataType, target: T.DataType, column: str) -> None:
+    """Refuse to read a time or an interval as a number: the cast would give seconds, days or months, not microseconds."""
+    if isinstance(target, T.NumericType) and not isinstance(source, (T.NumericType, T.StringType, T.NullType, T.BooleanType)):
+        raise UnitError(f"{column} is {source.simpleString()}, not a number; have its source convert it to microseconds")
+
+
 def conform(df: DataFrame, schema: T.StructType, table: str = "input") -> DataFrame:
     """Select the declared columns of ``schema`` from ``df``, cast to their types.
 
@@ -33,6 +43,8 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "input") -> DataFr
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
         raise MissingColumnsError(f"{table} lacks columns {missing}")
+    for f in schema.fields:
+        check_units(df.schema[present[f.name.lower()]].dataType, f.dataType, f"{table}.{f.name}")
     columns = [F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields]
     if PARTITION_COLUMN in present and PARTITION_COLUMN not in schema.fieldNames():
         columns.append(F.col(present[PARTITION_COLUMN]).cast("date").alias(PARTITION_COLUMN))
