@@ -21,7 +21,7 @@ from auditlens.session import build_session
 from auditlens.sources.database import DURATIONS, Database
 from auditlens.sources.tables import read_tables
 
-PARAMETERS = ("as_of", "first_day", "last_day", "base", "server_url", "min_seconds", "gap_minutes", "statement", "release")
+PARAMETERS = ("as_of", "first_day", "last_day", "base", "server_url", "min_seconds", "gap_minutes", "statement", "release", "progress")
 
 
 def job_names() -> list[str]:

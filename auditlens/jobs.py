@@ -22,7 +22,7 @@ from auditlens.functions.urls import base_url as base_url_of
 from auditlens.plans import activity, anonymise, api, catalog, daily, filter_fields, load_context, presentation, releases, reports, slowlog, usage
 from auditlens.schemas import EVENT_TIME
 from auditlens.sources import ingest
-from auditlens.streaming import jobs as streams
+from auditlens.streaming import alerts, jobs as streams
 from auditlens.streaming.common import export_glob, run_available, work_folder
 from auditlens.sources.tables import read_table, read_tables, table_path
 
@@ -447,35 +447,46 @@ def load_saved_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- streaming
-# Each runs its stream over the export files present now (availableNow) into a
-# fresh folder under spark.checkpoint.dir and returns the final result table.
+# Each takes in the export files present now (availableNow) and returns the
+# result so far. ``progress`` names the folder that keeps a stream's progress and
+# result: a later call with the same folder reads only files that are new. Without
+# it the stream starts anew in a folder under spark.checkpoint.dir.
 
 
-def stream_query_run_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_query_run_counts(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     """Run counts per day, saved query and user, maintained from the audit log as a stream."""
-    out = work_folder(spark, "stream_query_run_counts")
+    out = progress or work_folder(spark, "stream_query_run_counts")
     run_available(streams.start_query_run_counts(spark, export_glob(folder, "query_audit"), out, available_now=True))
     return streams.read_query_run_counts(spark, out)
 
 
-def stream_slowest_api_calls(spark: SparkSession, folder: str) -> DataFrame:
+def stream_slowest_api_calls(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     """Each day's 5 slowest calls, maintained from the call log as a stream."""
-    out = work_folder(spark, "stream_slowest_api_calls")
+    out = progress or work_folder(spark, "stream_slowest_api_calls")
     users = _read(spark, folder, "users")
     run_available(streams.start_slowest_api_calls(spark, export_glob(folder, "api_calls"), users, out, available_now=True))
     return streams.read_slowest_api_calls(spark, out)
 
 
-def stream_slowest_statements(spark: SparkSession, folder: str) -> DataFrame:
+def stream_slowest_statements(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     """Each day's 5 slowest statements, maintained from the slow log as a stream."""
-    out = work_folder(spark, "stream_slowest_statements")
+    out = progress or work_folder(spark, "stream_slowest_statements")
     run_available(streams.start_slowest_statements(spark, export_glob(folder, "slow_log"), out, available_now=True))
     return streams.read_slowest_statements(spark, out)
 
 
-def stream_daily_report(spark: SparkSession, folder: str, base: str = "", server_url: str = "") -> DataFrame:
+def stream_slow_alerts(spark: SparkSession, folder: str, min_seconds: int = 60, progress: str | None = None) -> DataFrame:
+    """An alert for each run, call and statement of at least ``min_seconds``, once, as the logs arrive."""
+    out = progress or work_folder(spark, "stream_slow_alerts")
+    sources = {name: export_glob(folder, name) for name in ALL_LOGS}
+    users, saved = _read(spark, folder, "users"), _read(spark, folder, "saved_queries")
+    run_available(alerts.start_slow_alerts(spark, sources, users, saved, out, min_seconds, available_now=True))
+    return alerts.read_slow_alerts(spark, out)
+
+
+def stream_daily_report(spark: SparkSession, folder: str, base: str = "", server_url: str = "", progress: str | None = None) -> DataFrame:
     """Each day's report cells and page, maintained as the three logs stream in."""
-    out = work_folder(spark, "stream_daily_report")
+    out = progress or work_folder(spark, "stream_daily_report")
     sources = {name: export_glob(folder, name) for name in ALL_LOGS}
     query = streams.start_daily_report(
         spark, sources, _read(spark, folder, "users"), _read(spark, folder, "saved_queries"), out, base, server_url, available_now=True

@@ -1,13 +1,12 @@
 """Streaming versions of the run counts, the slowest API calls and statements
 per day, and the daily report pages.
 
-All are incremental: a micro-batch touches only the report dates its rows fall
-on. Top-k state is a small append-only table of candidates (each batch's own
-top k per date); a candidate that is not in its batch's top k can never be in
-the overall top k, and copies of a row collapse when candidates are ranked, so
-replays and late rows are handled exactly without keeping every row. Distinct
-run counts need every identifier, so the audit rows are ingested into a clean
-date-partitioned table and counts are recomputed for the touched dates.
+All are incremental: a micro-batch stores what it adds to the result and reads
+no log rows of earlier batches. For run counts these are totals of the rows
+that no earlier batch had; the stream remembers their identifiers, however late
+a copy arrives. For rankings they are each date's own top k of the batch: what
+isn't among these can't be in the overall top k either, and copies of a row
+collapse when rows are ranked.
 """
 
 from __future__ import annotations
@@ -19,22 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from auditlens.functions.time import ReportDays
+from auditlens.functions.text import FIRST_PAGE_FETCH, contains_ignoring_ascii_case
+from auditlens.functions.time import ReportDays, inside_day_seconds
 from auditlens.functions.urls import base_url
 from auditlens.plans import reports
 from auditlens.plans.daily import CELL_COLUMNS, HIDDEN_COLUMNS, SECTION_HEADERS, SECTION_TITLES
 from auditlens.plans.presentation import header_rows, present, render_pages, render_sections
-from auditlens.plans.saved_sections import saved_query_sections
+from auditlens.plans.saved_sections import saved_run_totals, sections_of_totals
 from auditlens.schemas import SCHEMAS
-from auditlens.sources.ingest import ingest_log
-from auditlens.streaming.common import (
-    append_dates,
-    dates_in,
-    log_stream,
-    overwrite_dates,
-    rows_on,
-    table_exists,
-)
+from auditlens.streaming.common import dates_in, log_stream, overwrite_dates, read_changes, rows_on, table_exists, write_changes
 
 
 def _start(stream: DataFrame, process, checkpoint: str, available_now: bool, interval: str | None) -> StreamingQuery:
@@ -56,147 +48,144 @@ def _cached(process):
 
 # ---------------------------------------------------------------- run counts
 
+RUN_COUNTS = "report_date date, query_id long, run_by long, runs long, max_ms long"
+
 
-def run_counts(clean_audit: DataFrame) -> DataFrame:
-    """Distinct runs and longest run per date, saved query (NULL its own group) and user."""
-    return clean_audit.groupBy("report_date", "query_id", "run_by").agg(
+def run_counts(runs: DataFrame) -> DataFrame:
+    """Runs and longest run per date, saved query (NULL its own group) and user, of rows without replays."""
+    return runs.groupBy("report_date", "query_id", "run_by").agg(
         F.count(F.lit(1)).alias("runs"), F.max("time_to_finish").alias("max_ms")
     )
 
 
+def _add_run_counts(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("report_date", "query_id", "run_by").agg(F.sum("runs").alias("runs"), F.max("max_ms").alias("max_ms"))
+
+
 def start_query_run_counts(
     spark: SparkSession, source: str, out_dir: str, available_now: bool = False, interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``out_dir/run_counts`` current from audit export files under ``source``."""
-    clean_path = os.path.join(out_dir, "clean_query_audit")
-    result_path = os.path.join(out_dir, "run_counts")
+    """Keep the run counts in ``out_dir`` current from audit export files under ``source``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        dates = ingest_log(spark, batch, "query_audit", clean_path)
-        if dates:
-            overwrite_dates(run_counts(rows_on(spark, clean_path, dates)), result_path)
+        write_changes(run_counts(batch), os.path.join(out_dir, "run_counts"), batch_id, _add_run_counts)
 
-    stream = log_stream(spark, source, "query_audit", max_files_per_trigger)
-    return _start(stream, _cached(process), os.path.join(out_dir, "checkpoint"), available_now, interval)
+    runs = log_stream(spark, source, "query_audit", max_files_per_trigger).select(
+        "identifier", F.to_date("time_of_exec").alias("report_date"), "query_id", "run_by", "time_to_finish"
+    )
+    return _start(runs.dropDuplicates(["identifier"]), process, os.path.join(out_dir, "checkpoint"), available_now, interval)
 
 
 def read_query_run_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "run_counts")).select(
-        F.col("report_date").cast("date"), "query_id", "run_by", "runs", "max_ms"
-    )
+    return _add_run_counts(read_changes(spark, os.path.join(out_dir, "run_counts"), RUN_COUNTS))
 
 
 # ---------------------------------------------------------------- top-k per day
 
+EVERY_DAY = ReportDays.daily("0001-01-01", "9999-12-31")
+API_CANDIDATES = (
+    "user_id long, report_date date, identifier long, method string, url string, "
+    "call_start_time timestamp_ntz, call_end_time timestamp_ntz, name string, time_taken long"
+)
+STATEMENT_CANDIDATES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["slow_log"].fields) + ", report_date date, query string"
 
-def _batch_days(dates: list[dt.date]) -> ReportDays:
-    return ReportDays.daily(dates[0], dates[-1])
 
+def _best_calls(candidates: DataFrame) -> DataFrame:
+    return reports.rank_api_calls(candidates).drop("rank")
 
-def _append_api_candidates(spark: SparkSession, calls: DataFrame, users: DataFrame, path: str) -> list[dt.date]:
-    """Append each touched date's top calls of this batch; return the dates."""
-    dates = sorted({r["d"] for r in calls.select(F.to_date("call_start_time").alias("d")).distinct().collect()})
-    if not dates:
-        return []
-    candidates = reports.rank_api_calls(reports.api_call_candidates(calls, users, _batch_days(dates)))
-    append_dates(candidates.drop("rank"), path)
-    return dates
 
+def _best_statements(candidates: DataFrame) -> DataFrame:
+    return reports.rank_statements(candidates).drop("rank")
 
-def _append_statement_candidates(spark: SparkSession, rows: DataFrame, path: str) -> list[dt.date]:
-    dates = sorted({r["d"] for r in rows.select(F.to_date("start_time").alias("d")).distinct().collect()})
-    if not dates:
-        return []
-    candidates = reports.rank_statements(reports.statement_candidates(rows, _batch_days(dates)))
-    append_dates(candidates.drop("rank"), path)
-    return dates
 
+def _store_calls(calls: DataFrame, users: DataFrame, path: str, batch_id: int) -> None:
+    write_changes(_best_calls(reports.api_call_candidates(calls, users, EVERY_DAY)), path, batch_id, _best_calls)
 
-def _ranked_api_calls(spark: SparkSession, path: str, dates: list[dt.date] | None = None) -> DataFrame:
-    stored = spark.read.parquet(path) if dates is None else rows_on(spark, path, dates)
-    ranked = reports.rank_api_calls(stored.withColumn("report_date", F.col("report_date").cast("date")))
-    return ranked.select("report_date", F.col("rank").cast("int"), *reports.API_CALL_OUTPUT)
 
+def _store_statements(rows: DataFrame, path: str, batch_id: int) -> None:
+    write_changes(_best_statements(reports.statement_candidates(rows, EVERY_DAY)), path, batch_id, _best_statements)
 
-def _ranked_statements(spark: SparkSession, path: str, dates: list[dt.date] | None = None) -> DataFrame:
-    stored = spark.read.parquet(path) if dates is None else rows_on(spark, path, dates)
-    return reports.statement_output(reports.rank_statements(stored.withColumn("report_date", F.col("report_date").cast("date"))))
 
+def _on(df: DataFrame, dates: list[dt.date] | None) -> DataFrame:
+    return df if dates is None else df.where(F.col("report_date").isin(dates))
 
-API_CALL_RESULT = (
-    "report_date date, rank int, user_id long, name string, method string, "
-    "call_start_time timestamp_ntz, call_end_time timestamp_ntz, url string, time_taken long"
-)
-STATEMENT_RESULT = "report_date date, rank int, start_time timestamp_ntz, query string, time_taken long, database string"
+
+def _ranked_api_calls(spark: SparkSession, path: str, dates: list[dt.date] | None = None) -> DataFrame:
+    ranked = reports.rank_api_calls(_on(read_changes(spark, path, API_CANDIDATES), dates))
+    return ranked.select("report_date", F.col("rank").cast("int"), *reports.API_CALL_OUTPUT)
 
 
-def _stored_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A result table, empty as long as no row has qualified."""
-    return spark.read.parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
+def _ranked_statements(spark: SparkSession, path: str, dates: list[dt.date] | None = None) -> DataFrame:
+    return reports.statement_output(reports.rank_statements(_on(read_changes(spark, path, STATEMENT_CANDIDATES), dates)))
 
 
 def start_slowest_api_calls(
     spark: SparkSession, source: str, users: DataFrame, out_dir: str, available_now: bool = False,
     interval: str | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep each day's five slowest calls current in ``out_dir/slowest_api_calls``."""
-    candidates_path = os.path.join(out_dir, "api_candidates")
-    result_path = os.path.join(out_dir, "slowest_api_calls")
+    """Keep each day's five slowest calls current in ``out_dir``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        dates = _append_api_candidates(spark, batch, users, candidates_path)
-        if dates and table_exists(spark, candidates_path):  # a batch may hold no call that qualifies
-            overwrite_dates(_ranked_api_calls(spark, candidates_path, dates), result_path)
+        _store_calls(batch, users, os.path.join(out_dir, "api_calls"), batch_id)
 
     stream = log_stream(spark, source, "api_calls", max_files_per_trigger)
-    return _start(stream, _cached(process), os.path.join(out_dir, "checkpoint"), available_now, interval)
+    return _start(stream, process, os.path.join(out_dir, "checkpoint"), available_now, interval)
 
 
 def read_slowest_api_calls(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _stored_result(spark, os.path.join(out_dir, "slowest_api_calls"), API_CALL_RESULT).select(
-        F.col("report_date").cast("date"), "rank", *reports.API_CALL_OUTPUT
-    )
+    return _ranked_api_calls(spark, os.path.join(out_dir, "api_calls"))
 
 
 def start_slowest_statements(
     spark: SparkSession, source: str, out_dir: str, available_now: bool = False, interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep each day's five slowest statements current in ``out_dir/slowest_statements``."""
-    candidates_path = os.path.join(out_dir, "statement_candidates")
-    result_path = os.path.join(out_dir, "slowest_statements")
+    """Keep each day's five slowest statements current in ``out_dir``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        dates = _append_statement_candidates(spark, batch, candidates_path)
-        if dates and table_exists(spark, candidates_path):  # a batch may hold no statement that qualifies
-            overwrite_dates(_ranked_statements(spark, candidates_path, dates), result_path)
+        _store_statements(batch, os.path.join(out_dir, "statements"), batch_id)
 
     stream = log_stream(spark, source, "slow_log", max_files_per_trigger)
-    return _start(stream, _cached(process), os.path.join(out_dir, "checkpoint"), available_now, interval)
+    return _start(stream, process, os.path.join(out_dir, "checkpoint"), available_now, interval)
 
 
 def read_slowest_statements(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _stored_result(spark, os.path.join(out_dir, "slowest_statements"), STATEMENT_RESULT).select(
-        F.col("report_date").cast("date"), "rank", "start_time", "query", "time_taken", "database"
-    )
+    return _ranked_statements(spark, os.path.join(out_dir, "statements"))
 
 
 # ---------------------------------------------------------------- report pages
 
-
+#: What the report needs of an audit row: its text only decides whether it counts.
+REPORT_RUN = "identifier long, report_date date, query_id long, run_by long, time_to_finish long, reported boolean"
+RUN_TOTALS = "report_date date, query_id long, run_by long, runs long, longest_ms long"
 LOGS = ("query_audit", "api_calls", "slow_log")
 
 
+def _report_runs(audit: DataFrame) -> DataFrame:
+    """Audit rows as REPORT_RUN, without replays."""
+    reported = F.col("query_id").isNotNull() & ~contains_ignoring_ascii_case(F.col("query_sql"), FIRST_PAGE_FETCH) & inside_day_seconds(F.col("time_of_exec"))
+    return audit.select(
+        "identifier", F.to_date("time_of_exec").alias("report_date"), "query_id", "run_by", "time_to_finish",
+        F.coalesce(reported, F.lit(False)).alias("reported"),
+    ).dropDuplicates(["identifier"])
+
+
 def _envelope(stream: DataFrame, name: str) -> DataFrame:
-    columns = [F.lit(name).alias("log")]
-    for other in LOGS:
-        schema = SCHEMAS[other]
-        if other == name:
-            columns.append(F.struct(*[F.col(f.name) for f in schema.fields]).alias(other))
-        else:
-            columns.append(F.lit(None).cast(schema).alias(other))
-    return stream.select(*columns)
+    """The stream's rows in a column of their own, so that the three logs can be one stream."""
+    types = {**{other: SCHEMAS[other].simpleString() for other in LOGS}, "query_audit": f"struct<{REPORT_RUN.replace(' ', ':').replace(',:', ',')}>"}
+    own = F.struct(*stream.columns)
+    return stream.select(F.lit(name).alias("log"), *[(own if other == name else F.lit(None)).cast(types[other]).alias(other) for other in LOGS])
+
+
+def _add_totals(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("report_date", "query_id", "run_by").agg(F.sum("runs").alias("runs"), F.max("longest_ms").alias("longest_ms"))
+
+
+def _touched_dates(batch: DataFrame) -> list[dt.date]:
+    """The dates that any log has a row for."""
+    date = F.coalesce("query_audit.report_date", F.to_date("api_calls.call_start_time"), F.to_date("slow_log.start_time"))
+    return dates_in(batch.select(date.alias("report_date")))
 
 
 def _part(batch: DataFrame, name: str) -> DataFrame:
@@ -222,18 +211,19 @@ def start_daily_report(
     rows at all get a page with header-only sections.
     """
     paths = {
-        "audit": os.path.join(out_dir, "clean_query_audit"),
-        "api": os.path.join(out_dir, "api_candidates"),
-        "slow": os.path.join(out_dir, "statement_candidates"),
+        "runs": os.path.join(out_dir, "run_totals"),
+        "api": os.path.join(out_dir, "api_calls"),
+        "slow": os.path.join(out_dir, "statements"),
         "cells": os.path.join(out_dir, "cells"),
         "sections": os.path.join(out_dir, "sections"),
         "pages": os.path.join(out_dir, "pages"),
     }
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = set(ingest_log(spark, _part(batch, "query_audit"), "query_audit", paths["audit"]))
-        touched |= set(_append_api_candidates(spark, _part(batch, "api_calls"), users, paths["api"]))
-        touched |= set(_append_statement_candidates(spark, _part(batch, "slow_log"), paths["slow"]))
+        touched = set(_touched_dates(batch))
+        write_changes(saved_run_totals(_part(batch, "query_audit").where("reported")), paths["runs"], batch_id, _add_totals)
+        _store_calls(_part(batch, "api_calls"), users, paths["api"], batch_id)
+        _store_statements(_part(batch, "slow_log"), paths["slow"], batch_id)
         if not touched:
             return
         written = set(dates_in(spark.read.parquet(paths["cells"]))) if table_exists(spark, paths["cells"]) else set()
@@ -253,24 +243,17 @@ def start_daily_report(
 
     union = None
     for name in LOGS:
-        part = _envelope(log_stream(spark, sources[name], name, max_files_per_trigger), name)
+        stream = log_stream(spark, sources[name], name, max_files_per_trigger)
+        part = _envelope(_report_runs(stream) if name == "query_audit" else stream, name)
         union = part if union is None else union.unionByName(part)
     return _start(union, _cached(process), os.path.join(out_dir, "checkpoint"), available_now, interval)
 
 
 def _cells_for(spark, paths, users, saved_queries, dates, base) -> DataFrame:
-    """Cells of ``dates``: audit sections from the clean audit rows of those
-    dates, API and statement sections from their stored candidates."""
-    days = ReportDays.daily(dates[0], dates[-1])
-    audit = rows_on(spark, paths["audit"], dates)
-    parts = []
-    if audit is not None:
-        parts.append(saved_query_sections(audit, users, saved_queries, days, base))
-    ranked = []
-    if table_exists(spark, paths["api"]):
-        ranked.append((4, _ranked_api_calls(spark, paths["api"], dates)))
-    if table_exists(spark, paths["slow"]):
-        ranked.append((5, _ranked_statements(spark, paths["slow"], dates)))
+    """Cells of ``dates`` from the changes stored so far."""
+    totals = _add_totals(_on(read_changes(spark, paths["runs"], RUN_TOTALS), dates))
+    parts = [sections_of_totals(totals, users, saved_queries, base)]
+    ranked = [(4, _ranked_api_calls(spark, paths["api"], dates)), (5, _ranked_statements(spark, paths["slow"], dates))]
     for number, part in ranked:
         cells, _ = present(part, base, drop=HIDDEN_COLUMNS[number - 1])
         parts.append(cells.select("report_date", F.lit(number).alias("section"), F.col("rank").cast("int"), "cells"))
@@ -278,7 +261,6 @@ def _cells_for(spark, paths, users, saved_queries, dates, base) -> DataFrame:
     date_list = spark.createDataFrame([(d,) for d in dates], "report_date date")
     result = header_rows(date_list, list(zip(range(1, 6), SECTION_TITLES, SECTION_HEADERS)))
     for part in parts:
-        part = part.where(F.col("report_date").isin(dates))
         result = result.unionByName(part.select("report_date", "section", titles.alias("section_title"), "rank", "cells"))
     return result.select(*CELL_COLUMNS)
 
