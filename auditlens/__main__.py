@@ -17,6 +17,7 @@ import sys
 
 from auditlens import jobs
 from auditlens.plans import daily
+from auditlens.schemas import SCHEMAS
 from auditlens.session import build_session
 from auditlens.sources.database import DURATIONS, Database
 from auditlens.sources.tables import read_tables
@@ -53,6 +54,9 @@ def main(argv: list[str] | None = None) -> int:
     database.add_argument("--durations", default="mysql", choices=sorted(DURATIONS), help="how the slow log keeps its durations")
     database.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="option of Spark's JDBC source, e.g. driver or user")
     database.add_argument("--table", action="append", default=[], metavar="NAME=VALUE", help="what a table is called there")
+    load = sub.add_parser("load", help="load an export into clean tables; what is stored already is not added again")
+    load.add_argument("folder")
+    load.add_argument("warehouse")
     for p in (run, report, database):
         for name in PARAMETERS:
             p.add_argument("--" + name.replace("_", "-"), dest=name)
@@ -69,6 +73,10 @@ def main(argv: list[str] | None = None) -> int:
         source = Database(args.url, options, dict(text.split("=", 1) for text in args.table), args.durations)
         daily.run_database_report(spark, source, args.out_dir, args.as_of, args.base or "", args.server_url or "").count()
         return 0
+    if args.command == "load":
+        for name in SCHEMAS:
+            print(f"{name}: {getattr(jobs, f'load_{name}')(spark, args.folder, args.warehouse).count()} rows")
+        return 0
     if args.command == "run":
         fn = getattr(jobs, args.job)
         accepted = inspect.signature(fn).parameters

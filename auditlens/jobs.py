@@ -413,37 +413,40 @@ def sql_query(spark: SparkSession, folder: str, statement: str = catalog.DEFAULT
 
 
 # ---------------------------------------------------------------- ingestion
-# Each returns the clean rows an export would load; ``ingest.ingest_log`` and
-# ``ingest.write_snapshot`` write them incrementally or as a snapshot.
+# Each loads one table of an export into ``warehouse`` and returns the table as it
+# is stored there. Loading an export again adds nothing. Without a warehouse the
+# table is a new one under spark.checkpoint.dir.
 
 
-def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+def _load(spark: SparkSession, folder: str, name: str, warehouse: str | None) -> DataFrame:
+    raw = spark.read.parquet(table_path(folder, name))
+    target = os.path.join(warehouse or work_folder(spark, "warehouse"), name)
+    return (ingest.load_log if name in ALL_LOGS else ingest.load_dimension)(spark, raw, name, target)
 
 
-def load_query_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean audit rows of an export: typed, replays removed, with report_date."""
-    return ingest.clean_log(_raw(spark, folder, "query_audit"), "query_audit")
+def load_query_audit(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load audit rows: typed, replays removed, partitioned by report_date."""
+    return _load(spark, folder, "query_audit", warehouse)
 
 
-def load_api_calls(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean API calls of an export: typed, replays removed, with report_date."""
-    return ingest.clean_log(_raw(spark, folder, "api_calls"), "api_calls")
+def load_api_calls(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load API calls: typed, replays removed, partitioned by report_date."""
+    return _load(spark, folder, "api_calls", warehouse)
 
 
-def load_slow_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean slow-log rows of an export: typed, exact repeats removed, with report_date."""
-    return ingest.clean_log(_raw(spark, folder, "slow_log"), "slow_log")
+def load_slow_log(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load slow-log rows: typed, exact repeats removed, partitioned by report_date."""
+    return _load(spark, folder, "slow_log", warehouse)
 
 
-def load_users(spark: SparkSession, folder: str) -> DataFrame:
-    """The users snapshot, typed, failing on a NULL or repeated identifier."""
-    return ingest.checked_dimension(_raw(spark, folder, "users"), "users")
+def load_users(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load a whole snapshot of the users, failing on a NULL or repeated identifier."""
+    return _load(spark, folder, "users", warehouse)
 
 
-def load_saved_queries(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved-queries snapshot, typed, failing on a NULL or repeated identifier."""
-    return ingest.checked_dimension(_raw(spark, folder, "saved_queries"), "saved_queries")
+def load_saved_queries(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load a whole snapshot of the saved queries, failing on a NULL or repeated identifier."""
+    return _load(spark, folder, "saved_queries", warehouse)
 
 
 # ---------------------------------------------------------------- streaming

@@ -3,8 +3,8 @@
 Logs go to date-partitioned Parquet tables: typed through the declared schema,
 replays removed, and appended incrementally, so loading the same or an
 overlapping export again adds only rows not already stored. Dimensions are
-written as whole snapshots into a new version folder; readers take the newest
-committed version, so they see either the old or the new snapshot, never a mix.
+written as whole snapshots into a new folder each; readers take the one that the
+newest manifest names, so they see either the old or the new snapshot, never a mix.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from auditlens.schemas import EVENT_TIME, SCHEMAS
 from auditlens.operators.dedup import distinct_by_key, distinct_rows
 from auditlens.sources.tables import MissingColumnsError, check_units
 
+#: What a manifest says before the version it publishes.
+MANIFEST = "current snapshot:"
 LOG_KEYS = {"query_audit": ["identifier"], "api_calls": ["identifier"], "slow_log": None}
 
 
@@ -76,12 +78,15 @@ def ingest_log(spark: SparkSession, raw: DataFrame, name: str, table_path: str)
     (partition pruning on ``report_date``), by identifier for keyed logs and by
     the whole row for the slow log. Returns the dates the export touched.
     The write commits as one job, so a stopped load leaves the table as it was
-    and can simply be run again.
+    and can simply be run again. Rows are gathered by date before they are
+    written, a large date in several files, so dates don't end up in many small
+    ones.
     """
-    fresh = clean_log(raw, name)
-    dates = [r["report_date"] for r in fresh.select("report_date").distinct().collect()]
+    typed = strict_conform(raw, name)
+    dates = [r["report_date"] for r in typed.select(F.to_date(F.col(EVENT_TIME[name])).alias("report_date")).distinct().collect()]
     if not dates:
         return []
+    fresh = clean_log(raw, name)
     if _table_exists(spark, table_path):
         stored = spark.read.parquet(table_path).where(F.col("report_date").isin(dates))
         key = LOG_KEYS[name]
@@ -90,10 +95,17 @@ def ingest_log(spark: SparkSession, raw: DataFrame, name: str, table_path: str)
         else:
             cond = [fresh[c].eqNullSafe(stored[c]) for c in fresh.columns]
             fresh = fresh.join(stored, cond, "left_anti")
-    fresh.write.mode("append").partitionBy("report_date").parquet(table_path)
+    fresh.hint("rebalance", "report_date").write.mode("append").partitionBy("report_date").parquet(table_path)
     return dates
 
 
+def load_log(spark: SparkSession, raw: DataFrame, name: str, table_path: str) -> DataFrame:
+    """Ingest an export and return the whole stored table."""
+    ingest_log(spark, raw, name, table_path)
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField("report_date", T.DateType())])
+    return spark.read.schema(schema).parquet(table_path) if _table_exists(spark, table_path) else spark.createDataFrame([], schema)
+
+
 class DuplicateKeyError(ValueError):
     """A dimension export has a NULL or repeated identifier."""
 
@@ -121,26 +133,36 @@ def checked_dimension(raw: DataFrame, name: str) -> DataFrame:
 
 
 def write_snapshot(dimension: DataFrame, path: str, version: str | None = None) -> str:
-    """Write a checked dimension as a new snapshot version under ``path``.
+    """Write a checked dimension as a new snapshot under ``path`` and make it the current one.
 
-    The version is written under a hidden name and renamed when complete, so
-    readers never see part of it. Returns the version written. Earlier versions
-    stay until the caller removes them.
+    A snapshot counts once a manifest names it. The manifest is one small file
+    that appears as a whole, on object stores too, and is written last, so
+    readers see either the old snapshot or the new one. Returns the version,
+    which must sort after earlier ones. Earlier snapshots stay until the caller
+    removes them.
     """
-    version = version or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")[:17]
-    hidden, final = os.path.join(path, f"_writing-{version}"), os.path.join(path, f"version={version}")
-    dimension.write.mode("errorifexists").parquet(hidden)
-    context = dimension.sparkSession.sparkContext
-    hadoop = context._jvm.org.apache.hadoop.fs
-    source, target = hadoop.Path(hidden), hadoop.Path(final)
-    files = source.getFileSystem(context._jsc.hadoopConfiguration())
-    if files.exists(target) or not files.rename(source, target):
-        raise FileExistsError(f"snapshot {final} could not be published")
+    spark = dimension.sparkSession
+    version = version or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    dimension.write.mode("errorifexists").parquet(os.path.join(path, "snapshots", version))
+    spark.range(1).select(F.lit(f"{MANIFEST} {version}")).coalesce(1).write.mode("errorifexists").text(os.path.join(path, "manifests", version))
     return version
 
 
+def current_version(spark: SparkSession, path: str) -> str:
+    """The newest version that a manifest under ``path`` names."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(os.path.join(path, "manifests"))
+    newest = lines.where(F.col("value").startswith(f"{MANIFEST} ")).agg(F.max("value")).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no snapshot has been published under {path}")
+    return newest.removeprefix(f"{MANIFEST} ")
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed snapshot under ``path``."""
-    versions = spark.read.parquet(path)
-    latest = versions.agg(F.max("version").alias("version"))
-    return versions.join(latest, "version", "left_semi").drop("version")
+    """The current snapshot under ``path``."""
+    return spark.read.parquet(os.path.join(path, "snapshots", current_version(spark, path)))
+
+
+def load_dimension(spark: SparkSession, raw: DataFrame, name: str, path: str) -> DataFrame:
+    """Check an export of a dimension, publish it as the current snapshot and return that."""
+    write_snapshot(checked_dimension(raw, name), path)
+    return read_snapshot(spark, path)

@@ -67,9 +67,14 @@ def test_dimension_snapshot(spark, scratch):
     write_snapshot(checked_dimension(t.users, "users"), path, "1")
     write_snapshot(checked_dimension(t.users.where("identifier < 3"), "users"), path, "2")
     assert read_snapshot(spark, path).count() == 2
-    # A write that stopped halfway leaves a hidden folder, which readers pass over.
-    t.users.limit(1).write.parquet(os.path.join(path, "_writing-3"))
+    # A write that stopped before its manifest, or while writing it, changes nothing for readers.
+    t.users.limit(1).write.parquet(os.path.join(path, "snapshots", "3"))
+    os.makedirs(os.path.join(path, "manifests", "3"))
+    with open(os.path.join(path, "manifests", "3", "part-0.txt"), "w") as unfinished:
+        unfinished.write("curr")
     assert read_snapshot(spark, path).count() == 2
+    with pytest.raises(Exception, match="(?i)exists"):
+        write_snapshot(t.users, path, "2")
     with pytest.raises(Exception, match="NULL or repeats"):
         checked_dimension(t.users.unionByName(t.users), "users").collect()
 
@@ -128,3 +133,20 @@ def test_clean_tables_skip_replay_removal(spark, scratch, data_root):
         for t in (clean, raw)
     ]
     assert as_tuples[0] == as_tuples[1]
+
+
+def test_loading_twice_adds_nothing(spark, scratch, data_root):
+    from auditlens.__main__ import main
+
+    folder = os.path.join(data_root, "odd")
+    stored = []
+    for _ in range(2):
+        assert main(["load", folder, scratch]) == 0
+        stored.append({name: spark.read.parquet(os.path.join(scratch, name)).count() for name in ("query_audit", "api_calls", "slow_log")})
+    assert stored[0] == stored[1]
+    assert read_snapshot(spark, os.path.join(scratch, "users")).count() == spark.read.parquet(f"{folder}/users.parquet").count()
+    audit = spark.read.parquet(f"{folder}/query_audit.parquet")
+    assert stored[0]["query_audit"] == audit.select("identifier").distinct().count()
+    assert len(os.listdir(os.path.join(scratch, "users", "manifests"))) == 2
+    days = audit.selectExpr("date(time_of_exec)").distinct().count()
+    assert len([name for name in os.listdir(os.path.join(scratch, "query_audit")) if name.startswith("report_date=")]) == days
