@@ -17,14 +17,15 @@ def _with_earlier(df: DataFrame, keys: list[str], order: str, columns: list[str]
 def running_totals(changes: DataFrame, at: str, columns: list[str], bucket: int, group: int) -> DataFrame:
     """``at``, the sums of ``columns`` over all rows up to and including it, and ``until``, the next value of ``at``.
 
-    ``at`` is a whole number. Rows that share it are summed first, so a crowded
+    ``at`` is a whole number, never null. Rows that share it are summed first, so a crowded
     instant is one row. The rest is added up in three steps: within buckets of
     ``bucket``, over the buckets of each ``group`` (a multiple of it) and over
     the groups, of which only those with rows exist. ``until`` is null for the
     last value.
     """
     sums = [F.sum(c).alias(c) for c in columns]
-    start_of = lambda size: F.col(at) - F.pmod(F.col(at), F.lit(size))
+    # Never null, or Spark would filter each use of the instants in its own way and compute them again.
+    start_of = lambda size: F.coalesce(F.col(at) - F.pmod(F.col(at), F.lit(size)), F.lit(0))
     instants = changes.groupBy(at).agg(*sums).withColumns({"_bucket": start_of(bucket), "_group": start_of(group)})
     buckets = instants.groupBy("_group", "_bucket").agg(F.min(at).alias("_first"), *sums)
     groups = _with_earlier(buckets.groupBy("_group").agg(F.min("_first").alias("_first"), *sums), [], "_group", columns)
