@@ -2,20 +2,22 @@
 
 A document is the set of its word shingles. One-permutation hashing takes one
 pass over the shingles: the hash range is cut into bins and each bin keeps its
-smallest hash; an empty bin borrows from a random full one, chosen by a hash of
-the bin and the attempt (optimal densification). Bins are banded into buckets.
+smallest hash; an empty bin borrows from the first full one in a random order of
+its own (optimal densification). Bands of bins are buckets, which are so sharp
+that texts rarely meet in one unless they are nearly as alike as a link asks.
 
 Documents with equal sets are one class first, so copies cost nothing further.
-In each bucket the classes are first compared with its smallest and its largest
-member only, a star, which joins large groups of near-copies at little cost.
-Members of a bucket that are not in one group by then are compared with each
-other: large buckets are split by further bands until few members are left, and
-sketches tell which pairs are worth a look at the texts. Candidates are confirmed
-on the full shingle sets, and confirmed links are followed to connected components.
+Pairs are stars: each document is compared with one centre, the smallest id that
+it shares a bucket with. That joins most of a large group. Where a bucket still
+has several groups, its members are compared with a few of them drawn at random.
+So the number of pairs grows with the documents, not with the square of a group.
+Pairs are confirmed on the full shingle sets, and confirmed links are followed to
+connected components.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,15 +29,24 @@ from auditlens.llm.batches import slices
 from auditlens.llm.common import materialize, ship_package
 from auditlens.llm.wordhash import FACTOR, mix, run_hashes, run_starts, word_hashes
 
-BINS = 128
-BAND = 4
-#: Where empty bin i looks for a value at its t-th attempt.
-DONORS = np.random.default_rng(97).integers(0, BINS, (2048, BINS))
-#: Buckets of more members are split, each member by as many other bands as there are steps.
-CROWD = 256
-STEPS = (1, 2, 5, 7, 11, 14)
-#: After so many splits, what is left of a bucket is compared in blocks, all with all.
-SPLITS = 2
+BINS = 1024
+BANDS = 64
+#: The most that may be missed of the links that are just alike enough, if bins agreed independently.
+MISSED = 0.01
+#: Members of a bucket that all its others are compared with, where it holds several groups.
+CENTRES = 16
+#: For each bin the others in random order, and at which place each of them comes; a bin comes first in its own order.
+PLACES = np.argsort(np.random.default_rng(97).random((BINS, BINS)), axis=1).astype(np.int16)
+np.fill_diagonal(PLACES, -1)
+DONORS = np.argsort(PLACES, axis=1).T.astype(np.int16)
+#: Texts with up to this many full bins look for the best of these, others try one bin after the other.
+FEW = 100
+
+
+def band_width(percent: int) -> int:
+    """Bins in a band, as many as MISSED allows for sets that share ``percent`` of their union."""
+    most = math.log(1 - MISSED ** (1 / BANDS)) / math.log(min(percent, 99) / 100)
+    return max(1, min(BINS // BANDS, int(most)))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,27 +71,30 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def signatures(owner: np.ndarray, shingles: np.ndarray, texts: int) -> np.ndarray:
     """One-permutation MinHash of sorted shingle sets (text, bin); zeros for an empty set."""
-    bins = (shingles >> np.uint64(57)).astype(np.int64)
+    bins = (shingles >> np.uint64(64 - (BINS - 1).bit_length())).astype(np.int64)
     first = np.ones(len(owner), bool)
     first[1:] = (owner[1:] != owner[:-1]) | (bins[1:] != bins[:-1])
     found = np.zeros((texts, BINS), np.uint64)
     full = np.zeros((texts, BINS), bool)
     found[owner[first], bins[first]] = shingles[first]
     full[owner[first], bins[first]] = True
-    text, empty = np.nonzero(~full & full.any(1)[:, None])
-    for donors in DONORS:
+    filled = full.sum(1)
+    for text in np.flatnonzero((filled > 0) & (filled <= FEW)):
+        own = np.flatnonzero(full[text])
+        found[text] = found[text, own[PLACES[:, own].argmin(1)]]
+    text, empty = np.nonzero(~full & (filled > FEW)[:, None])
+    for donors in DONORS[1:]:
         if not len(text):
             break
         donor = donors[empty]
         hit = full[text, donor]
         found[text[hit], empty[hit]] = found[text[hit], donor[hit]]
         text, empty = text[~hit], empty[~hit]
-    found[text, empty] = found[text, full[text].argmax(1)]
     return found
 
 
-def describe(df: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    """(key, n_shingles, two hashes of the set, bucket of each band, one byte of each bin) of every row."""
+def describe(df: DataFrame, key: str, text: str, width: int, band: int) -> DataFrame:
+    """(key, n_shingles, two hashes of the set, bucket of each band of ``band`` bins) of every row."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,104 +105,48 @@ def describe(df: DataFrame, key: str, text: str, width: int) -> DataFrame:
             sums = np.zeros((2, rows), np.uint64)
             for k, values in enumerate((mix(shingles), mix(shingles ^ FACTOR))):
                 np.add.at(sums[k], owner, values)
-            found = signatures(owner, shingles, rows)
-            sketches = pa.array([row.tobytes() for row in mix(found).astype(np.uint8)], pa.binary())
-            bands = found.reshape(rows, -1, BAND)
-            buckets = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2]).copy()
-            for k in range(BAND):
+            bands = signatures(owner, shingles, rows)[:, : BANDS * band].reshape(rows, BANDS, band)
+            buckets = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (rows, BANDS)).copy()
+            for k in range(band):
                 buckets = mix(buckets * FACTOR + bands[:, :, k])
-            lists = pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * bands.shape[1], buckets.reshape(-1).view(np.int64))
+            lists = pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * BANDS, buckets.reshape(-1).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size.astype(np.int64)), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), lists, sketches],
-                ["id", "n_shingles", "one", "two", "buckets", "sketch"],
+                [batch.column(0), pa.array(size.astype(np.int64)), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), lists],
+                ["id", "n_shingles", "one", "two", "buckets"],
             )
 
-    names = "id long, n_shingles long, one long, two long, buckets array<long>, sketch binary"
-    return df.select(F.col(key).cast("long"), text).mapInArrow(run, names)
+    return df.select(F.col(key).cast("long"), text).mapInArrow(run, "id long, n_shingles long, one long, two long, buckets array<long>")
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """(id, band, bucket, size, least, most) of every member of a bucket that has several; least and most are ids."""
-    rows = members.select("id", F.posexplode("buckets").alias("band", "bucket"))
-    centres = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    return rows.join(materialize(centres), "bucket")
+    """(id, bucket, least) of every member of a bucket that has several; least is the smallest id in it."""
+    rows = members.select("id", F.explode("buckets").alias("bucket"))
+    centres = rows.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    return rows.join(materialize(centres.select("bucket", "least")), "bucket")
 
 
-def star_candidates(shared: DataFrame) -> DataFrame:
-    """Pairs (low, high) of each member of a bucket with the bucket's smallest and largest id."""
-    ends = shared.select("id", F.explode(F.array("least", "most")).alias("centre"))
-    return (
-        ends.where("id != centre")
-        .select(F.least("id", "centre").alias("low"), F.greatest("id", "centre").alias("high"))
-        .distinct()
-    )
+def first_stars(shared: DataFrame) -> DataFrame:
+    """One pair (low, high) for each id: with the smallest one that it shares a bucket with."""
+    return shared.groupBy(F.col("id").alias("high")).agg(F.min("least").alias("low")).where("low < high").select("low", "high")
 
 
-def crowded_parts(shared: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
-    """(id, root, bucket, size) of buckets, or parts of them, whose members are in different groups.
+def further_stars(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (low, high) from different groups: each member of a mixed bucket with the bucket's centres.
 
-    A bucket of over ``CROWD`` members is split by other bands, several times
-    over, so that members that are alike meet again in some part.
-    """
-    # A star compares all pairs of up to three members.
-    rows = shared.where("size > 3").select("id", "band", "bucket").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    parts = None
-    for split in range(SPLITS + 1):
-        rows = materialize(rows)
-        sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("least"), F.max("root").alias("most"))
-        mixed = materialize(rows.join(materialize(sizes.where("least < most").select("bucket", "size")), "bucket"))
-        large = mixed.where(F.col("size") > CROWD)
-        last = split == SPLITS or large.isEmpty()
-        done = (mixed if last else mixed.where(F.col("size") <= CROWD)).select("id", "root", "bucket", "size")
-        parts = done if parts is None else parts.union(done)
-        if last:
-            return parts
-        bands = [F.pmod(F.col("band") + step, F.lit(BINS // BAND)) for step in STEPS]
-        finer = [F.struct(band.alias("band"), F.xxhash64("bucket", F.get("buckets", band)).alias("bucket")) for band in bands]
-        rows = large.join(members.select("id", "buckets"), "id").select("id", "root", F.inline(F.array(*finer)))
-
-
-def sketched_pairs(parts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (low, high) from different groups within a part, unless sizes or sketches rule a link out.
-
-    A sketch rules a link out if it agrees in four standard deviations fewer
-    bins than those of sets that are just alike enough. Parts of over ``CROWD``
-    members are dealt in blocks, and every two blocks meet.
+    Centres are drawn at random in every bucket, so that a few texts that are
+    alike among many that are less so get their turn in one of their buckets.
     """
-    blocks = F.ceil(F.col("size") / CROWD).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (
-        parts.withColumn("blocks", blocks)
-        .select("id", "root", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .withColumns({"one": F.least("own", "other"), "two": F.greatest("own", "other")})
-        .join(members.select("id", "n_shingles", "sketch"), "id")
+    rows = shared.select("id", "bucket").join(roots, "id", "left").select("id", "bucket", F.coalesce("root", "id").alias("root"))
+    rows = materialize(rows)
+    drawn = [F.min(F.struct(F.xxhash64("bucket", "id", F.lit(k)).alias("draw"), "id", "root")).alias(f"c{k}") for k in range(CENTRES)]
+    mixed = rows.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"), *drawn).where("least < most")
+    centres = materialize(mixed.select("bucket", F.array_distinct(F.array(*[f"c{k}" for k in range(CENTRES)])).alias("centres")))
+    ends = rows.join(centres, "bucket").select("id", "root", F.explode("centres").alias("centre"))
+    return (
+        ends.where("root != centre.root")
+        .select(F.least("id", "centre.id").alias("low"), F.greatest("id", "centre.id").alias("high"))
+        .distinct()
     )
-    met = dealt.groupBy("bucket", "one", "two").agg(F.collect_list(F.struct("id", "root", "n_shingles", "sketch")).alias("members"))
-    share = percent / 100
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            lengths = batch.column(0).value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-            ids, roots, sizes, sketches = batch.column(0).flatten().flatten()
-            ids, roots, sizes = (x.to_numpy(zero_copy_only=False) for x in (ids, roots, sizes))
-            sketches = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, BINS)
-            later = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(ids)) - 1
-            ends = np.cumsum(later)
-            at = 0
-            while at < len(ids):
-                to = max(at + 1, int(np.searchsorted(ends, ends[at] - later[at] + 20_000)))
-                one = np.repeat(np.arange(at, to), later[at:to])
-                two = one + 1 + np.arange(len(one)) - np.repeat(ends[at:to] - later[at:to] - (ends[at] - later[at]), later[at:to])
-                small, big = np.minimum(sizes[one], sizes[two]), np.maximum(sizes[one], sizes[two])
-                open_ = (roots[one] != roots[two]) & (100 * small >= percent * big)
-                one, two, small = one[open_], two[open_], small[open_]
-                agree = (sketches[one] == sketches[two]).mean(1)
-                alike = agree >= share - 4 * np.sqrt(share * (1 - share) / np.minimum(small / 2, BINS))
-                one, two = ids[one[alike]], ids[two[alike]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["low", "high"])
-                at = to
-
-    return met.select("members").mapInArrow(run, "low long, high long").distinct()
 
 
 def confirm(pairs: DataFrame, df: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
@@ -249,16 +207,16 @@ def group_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text"
     null key are kept and have no component. Rows that repeat a key should have
     equal texts. Case is ignored for A-Z only.
     """
-    described = materialize(describe(df, key, text, width))
+    described = materialize(describe(df, key, text, width, band_width(percent)))
     filled = described.where("n_shingles > 0 and id is not null")
     same = ["n_shingles", "one", "two"]
     classes = materialize(filled.groupBy(*same).agg(F.min("id").alias("class"), F.count("*").alias("copies")))
     members = filled.join(classes.select(F.col("class").alias("id")), "id").dropDuplicates(["id"])
     shared = materialize(shared_buckets(members))
-    stars = materialize(star_candidates(shared))
+    stars = materialize(first_stars(shared))
     roots = components(confirm(stars, df, key, text, width, percent))
-    others = sketched_pairs(crowded_parts(shared, members, roots), members, percent).join(stars, ["low", "high"], "left_anti")
-    links = confirm(materialize(others), df, key, text, width, percent)
+    others = materialize(further_stars(shared, roots).join(stars, ["low", "high"], "left_anti"))
+    links = confirm(others, df, key, text, width, percent)
     roots = components(links.union(roots.select(F.col("root").alias("low"), F.col("id").alias("high")))).withColumnRenamed("id", "class")
     moved = classes.join(roots, "class", "left").where("copies > 1 or root is not null")
     moved = materialize(moved.select(*same, F.coalesce("root", "class").alias("root")))
