@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditlens.llm.batches import slices, with_columns
-from auditlens.llm.common import materialize, ship_package
-from auditlens.llm.wordhash import mix, run_hashes, run_starts, word_bounds, word_hashes
+from auditlens.llm.common import materialize, ship_package, shuffles_deleted
+from auditlens.llm.wordhash import FACTOR, mix, run_hashes, run_starts, word_bounds, word_hashes
 
 RUN = 5
 CHUNK = 1 << 20
-#: The merged sketch takes 2 rows of this many bits at most, 16 MB; larger corpora get more false alarms, which the exact pass sorts out.
-MOST_CELLS = 1 << 26
+#: The merged sketch takes 2 rows of this many bits at most, 64 MB; larger corpora get more false alarms, which the exact pass sorts out.
+MOST_CELLS = 1 << 28
+#: A partition merges its counts whenever it holds this many.
+COUNTS_HELD = 4_000_000
 
 
 def window_counters(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -48,12 +50,22 @@ def _cells(counters: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     return (counters & mask).astype(np.int64), (mix(counters + np.uint64(1)) & mask).astype(np.int64) + cells
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell once, in order, with its count, where two stands for any larger number."""
+    cells, times = (np.concatenate(part) for part in zip(*parts))
+    order = np.argsort(cells, kind="stable")
+    cells, times = cells[order], times[order]
+    first = np.flatnonzero(np.diff(cells, prepend=-1))
+    return cells[first], np.minimum(np.add.reduceat(times, first, dtype=np.int64), 2).astype(np.uint8)
+
+
 def sketch_windows(df: DataFrame, text: str, width: int, cells: int) -> bytes:
     """Two rows of ``cells`` bits: whether a counter reached two in the merged sketches of all partitions."""
     ship_package(df.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * cells, np.uint8)
+        # Only the cells that occur are held, so a partition's memory depends on its texts and not on the sketch.
+        counts, held = [], 0
         for batch in slices(batches):
             hashes, words = word_hashes(batch.column(0))
             starts = run_starts(words, width)
@@ -63,13 +75,22 @@ def sketch_windows(df: DataFrame, text: str, width: int, cells: int) -> bytes:
                 new = np.ones(len(starts), bool)
                 new[1:] = (counters[1:] != counters[:-1]) | (np.diff(starts) > 1)
                 for cell in _cells(counters[new], cells):
-                    found, times = np.unique(cell, return_counts=True)
-                    counts[found] = np.minimum(counts[found] + np.minimum(times, 2), 2)
-        for at in range(0, len(counts), CHUNK):
-            part = counts[at : at + CHUNK]
-            if part.any():
-                packed = [zlib.compress(np.packbits(part >= least).tobytes(), 1) for least in (1, 2)]
-                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array(packed[:1]), pa.array(packed[1:])], ["at", "once", "twice"])
+                    counts.append(_merged([(cell, np.ones(len(cell), np.uint8))]))
+                    held += len(counts[-1][0])
+                if held > COUNTS_HELD:
+                    counts = [_merged(counts)]
+                    held = 0
+        if not counts:
+            return
+        found, times = _merged(counts)
+        bounds = np.searchsorted(found, np.arange(0, 2 * cells + CHUNK, CHUNK))
+        for number in np.flatnonzero(np.diff(bounds)):
+            span = np.s_[bounds[number] : bounds[number + 1]]
+            bits = np.zeros((2, min(CHUNK, 2 * cells)), bool)
+            bits[0, found[span] - number * CHUNK] = True
+            bits[1, found[span] - number * CHUNK] = times[span] > 1
+            once, twice = (pa.array([zlib.compress(np.packbits(row).tobytes(), 4)]) for row in bits)
+            yield pa.RecordBatch.from_arrays([pa.array([int(number) * CHUNK]), once, twice], ["at", "once", "twice"])
 
     def merge(key: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once = twice = None
@@ -79,8 +100,9 @@ def sketch_windows(df: DataFrame, text: str, width: int, cells: int) -> bytes:
                 once, twice = (a, b) if once is None else (once | a, twice | b | (once & a))
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([zlib.compress(twice.tobytes(), 1)])], ["at", "twice"])
 
-    parts = df.select(text).mapInArrow(count, "at long, once binary, twice binary")
-    merged = parts.groupBy("at").applyInArrow(merge, "at long, twice binary").collect()
+    with shuffles_deleted(df.sparkSession):
+        parts = df.select(text).mapInArrow(count, "at long, once binary, twice binary")
+        merged = parts.groupBy("at").applyInArrow(merge, "at long, twice binary").collect()
     bits = np.zeros(2 * cells // 8, np.uint8)
     for row in merged:
         part = np.frombuffer(zlib.decompress(row["twice"]), np.uint8)
@@ -89,7 +111,7 @@ def sketch_windows(df: DataFrame, text: str, width: int, cells: int) -> bytes:
 
 
 def suspected_windows(df: DataFrame, text: str, key: str, width: int, cells: int, sketch: bytes) -> DataFrame:
-    """(window hash, key, first word) of every window that the sketch takes for repeated."""
+    """(window and check, key, first word) of every window that the sketch takes for repeated; the two hashes, 80 bits in all, stand for its words."""
     ship_package(df.sparkSession)
     sent = df.sparkSession.sparkContext.broadcast(sketch)
 
@@ -106,11 +128,13 @@ def suspected_windows(df: DataFrame, text: str, key: str, width: int, cells: int
                 owner = np.searchsorted(np.cumsum(words), starts, side="right")
                 first = starts - (np.cumsum(words) - words)[owner]
                 windows = run_hashes(hashes, width)[starts].view(np.int64)
+                checks = (run_hashes(mix(hashes ^ FACTOR), width)[starts] >> np.uint64(48)).astype(np.uint16).view(np.int16)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(windows), batch.column(0).take(pa.array(owner)), pa.array(first.astype(np.int32))], ["window", key, "first"]
+                    [pa.array(windows), pa.array(checks), batch.column(0).take(pa.array(owner)), pa.array(first.astype(np.int32))], ["_window", "_check", "_key", "_first"]
                 )
 
-    schema = T.StructType([T.StructField("window", T.LongType()), df.schema[key], T.StructField("first", T.IntegerType())])
+    hashes = [T.StructField("_window", T.LongType()), T.StructField("_check", T.ShortType())]
+    schema = T.StructType([*hashes, T.StructField("_key", df.schema[key].dataType), T.StructField("_first", T.IntegerType())])
     return df.select(key, text).where(F.col(key).isNotNull()).mapInArrow(find, schema)
 
 
@@ -140,18 +164,13 @@ def remove_repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_
     """
     df = df.drop("n_removed")
     letters = df.agg(F.sum(F.length(text))).first()[0] or 0
-    cells = 1 << min(MOST_CELLS.bit_length() - 1, max(16, int(letters / 24).bit_length()))
+    cells = 1 << min(MOST_CELLS.bit_length() - 1, max(16, int(letters / 12).bit_length()))
     suspects = suspected_windows(df, text, key, width, cells, sketch_windows(df, text, width, cells))
     # Written, so that the join can split the rows of a window that very many documents have.
     repeated = materialize(
-        suspects.groupBy("window").agg(F.min(key).alias("_owner"), F.max(key).alias("_last")).where("_owner < _last").select("window", "_owner")
-    )
-    starts = (
-        suspects.join(repeated, "window")
-        .where(F.col(key) > F.col("_owner"))
-        .groupBy(F.col(key).alias("_key"))
-        .agg(F.collect_set("first").alias("_starts"))
+        suspects.groupBy("_window", "_check").agg(F.min("_key").alias("_owner"), F.max("_key").alias("_last")).where("_owner < _last").drop("_last")
     )
+    starts = suspects.join(repeated, ["_window", "_check"]).where("_key > _owner").groupBy("_key").agg(F.collect_set("_first").alias("_starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
