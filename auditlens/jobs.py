@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from auditlens.functions.time import ReportDays, as_date
 from auditlens.functions.urls import base_url as base_url_of
-from auditlens.plans import activity, anonymise, api, catalog, daily, filter_fields, load_context, presentation, releases, reports, slowlog, usage
+from auditlens.plans import activity, anonymise, api, catalog, daily, filter_fields, forecast, load_context, presentation, releases, reports, slowlog, usage
 from auditlens.schemas import EVENT_TIME
 from auditlens.sources import ingest
 from auditlens.streaming import alerts, jobs as streams
@@ -214,6 +214,13 @@ def run_load_context(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_forecast(spark: SparkSession, folder: str, first_day=None) -> DataFrame:
+    """Expected query runs and API calls per hour of the week from ``first_day`` (default: the logs' last week)."""
+    logs = ("query_audit", "api_calls")
+    first_day = as_date(first_day) if first_day else event_date_span(spark, folder, logs)[1] - dt.timedelta(days=6)
+    return forecast.load_forecast(*[_read(spark, folder, name) for name in logs], first_day)
+
+
 def anonymised_logs(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
     """Both logs with coded users and masked literals, for outside support.
 
@@ -257,6 +264,11 @@ def approx_api_latency_percentiles(spark: SparkSession, folder: str) -> DataFram
     return api.approx_api_latency_percentiles(_read(spark, folder, "api_calls"))
 
 
+def record_access_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which users accessed which record through the API, how often and when, for privacy requests."""
+    return api.record_access_history(_read(spark, folder, "api_calls"), _read(spark, folder, "users"))
+
+
 def slowest_api_endpoints_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's 5 endpoints with the longest single finished call."""
     return api.slowest_api_endpoints_by_day(_read(spark, folder, "api_calls"))

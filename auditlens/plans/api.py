@@ -19,8 +19,9 @@ from auditlens.functions.time import (
     micros_between,
     truncating_div,
 )
-from auditlens.functions.urls import endpoint
-from auditlens.operators.dedup import distinct_by_key
+from auditlens.functions.urls import endpoint, records_in
+from auditlens.operators.dedup import distinct_by_key, distinct_rows
+from auditlens.operators.joins import user_names
 from auditlens.operators.ranking import top_k
 from auditlens.operators.running import running_totals
 
@@ -161,3 +162,22 @@ def slowest_api_endpoints_by_day(api_calls: DataFrame, k: int = 5) -> DataFrame:
         k,
     )
     return ranked.select("report_date", F.col("rank").cast("int"), "method", "endpoint", "calls", "max_seconds")
+
+
+def record_access_history(api_calls: DataFrame, users: DataFrame) -> DataFrame:
+    """Who accessed which record through the API, how often and when, for privacy requests.
+
+    One row per record and user, unknown users included. Calls answered with an
+    error count apart from reads and other calls, but their times count.
+    """
+    failed = F.coalesce(F.col("response_code") >= 400, F.lit(False))
+    kind = F.when(failed, F.lit("failed")).when(F.upper("method").isin("GET", "HEAD"), F.lit("read")).otherwise(F.lit("other"))
+    accesses = api_calls.select("identifier", "user_id", "call_start_time", kind.alias("kind"), F.inline(records_in(F.col("url"))))
+    calls_of = lambda name: F.count(F.when(F.col("kind") == name, F.lit(1)))
+    per_user = distinct_rows(accesses).groupBy("record_type", "record_id", "user_id").agg(
+        calls_of("read").alias("reads"), calls_of("other").alias("other_calls"), calls_of("failed").alias("failed_calls"),
+        F.min("call_start_time").alias("first_call"), F.max("call_start_time").alias("last_call"),
+    )
+    return per_user.join(user_names(users, "user_id"), "user_id", "left").select(
+        "record_type", "record_id", "user_id", "name", "reads", "other_calls", "failed_calls", "first_call", "last_call"
+    )

@@ -126,3 +126,50 @@ def test_anonymised_logs_code_users_alike(spark, secret):
     assert len(secret) == 1 or secret not in result._jdf.queryExecution().toString()
     with pytest.raises(ValueError):
         anonymised_logs(frame(spark, audit, "query_audit"), frame(spark, calls, "api_calls"), "")
+
+
+def test_record_access_history(spark):
+    call = lambda n, user, method, url, code, minute: (n, user, method, url, code, START + dt.timedelta(minutes=minute), None)
+    calls = [
+        call(1, 7, "get", "/rest//Participants/012/visits/5/?id=9", 200, 0),
+        call(1, 7, "get", "/rest//Participants/012/visits/5/?id=9", 200, 0),
+        call(2, 7, "POST", "/rest/participants/12/participants/12", None, 5),
+        call(3, 7, "GET", "/rest/participants/12", 404, 9),
+        call(4, 8, "HEAD", "/participants/00/7", 399, 2),
+        call(5, 8, "GET", "/12/x/1a", 200, 2), call(6, 8, "GET", None, 200, 2), call(7, 8, "GET", "", 200, 2),
+    ]
+    users = frame(spark, [(7, "ann", "Ann", "Lee", None, None, None)], "users")
+    from auditlens.plans.api import record_access_history
+
+    at = lambda minute: START + dt.timedelta(minutes=minute)
+    assert sorted(map(tuple, record_access_history(frame(spark, calls, "api_calls"), users).collect())) == [
+        ("participants", "0", 8, None, 1, 0, 0, at(2), at(2)),
+        ("participants", "12", 7, "Ann Lee", 1, 1, 1, at(0), at(9)),
+        ("visits", "5", 7, "Ann Lee", 1, 0, 0, at(0), at(0)),
+    ]
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_forecast_beats_the_hourly_mean(spark, data_root, size):
+    from auditlens import jobs
+
+    folder, first = f"{data_root}/{size}", dt.date(2024, 3, 25)
+    rows = {(r.report_date, r.hour): r for r in jobs.load_forecast(spark, folder, first).collect()}
+    assert len(rows) == 168
+    for name, time, column in (("query_audit", "time_of_exec", "query_runs"), ("api_calls", "call_start_time", "api_calls")):
+        hours = spark.read.parquet(f"{folder}/{name}.parquet").select("identifier", time).distinct().groupBy(time)
+        counts = Counter()
+        for row in hours.count().collect():
+            counts[row[0].date(), row[0].hour] += row[1]
+        before = sum(n for (day, _), n in counts.items() if day < first) / (24 * 28)
+        error = sum(abs(row[column] - counts[key]) for key, row in rows.items())
+        assert error <= 0.6 * sum(abs(before - counts[key]) for key in rows), (name, error)
+
+
+def test_forecast_of_short_and_empty_history(spark):
+    from auditlens.plans.forecast import load_forecast
+
+    audit = frame(spark, [(n, 1, 1, "Data", T(2024, 3, 4, 10), 1, "x") for n in range(6)] + [(9, 1, 1, "Data", T(2024, 3, 6), 1, "x")], "query_audit")
+    rows = {(str(r.report_date), r.hour): tuple(r)[2:] for r in load_forecast(audit, frame(spark, [], "api_calls"), dt.date(2024, 3, 6)).collect()}
+    assert len(rows) == 168 and all(calls == 0 for _, calls in rows.values())
+    assert rows["2024-03-11", 10] == (4.5, 0) and rows["2024-03-06", 10] == (3, 0) and rows["2024-03-09", 10] == (3, 0) and rows["2024-03-06", 0] == (0, 0)
