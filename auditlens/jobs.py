@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from auditlens.functions.time import ReportDays, as_date
 from auditlens.functions.urls import base_url as base_url_of
-from auditlens.plans import activity, anonymise, api, catalog, daily, filter_fields, forecast, load_context, presentation, releases, reports, slowlog, usage
+from auditlens.plans import activity, anonymise, api, catalog, daily, filter_fields, forecast, load_context, outages, presentation, releases, reports, slowlog, usage
 from auditlens.schemas import EVENT_TIME
 from auditlens.sources import ingest
 from auditlens.streaming import alerts, jobs as streams
@@ -264,6 +264,11 @@ def approx_api_latency_percentiles(spark: SparkSession, folder: str) -> DataFram
     return api.approx_api_latency_percentiles(_read(spark, folder, "api_calls"))
 
 
+def api_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """When each API endpoint was down: from the first failed call to the next answered one."""
+    return outages.api_outages(_read(spark, folder, "api_calls"))
+
+
 def record_access_history(spark: SparkSession, folder: str) -> DataFrame:
     """Which users accessed which record through the API, how often and when, for privacy requests."""
     return api.record_access_history(_read(spark, folder, "api_calls"), _read(spark, folder, "users"))

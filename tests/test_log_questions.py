@@ -173,3 +173,31 @@ def test_forecast_of_short_and_empty_history(spark):
     rows = {(str(r.report_date), r.hour): tuple(r)[2:] for r in load_forecast(audit, frame(spark, [], "api_calls"), dt.date(2024, 3, 6)).collect()}
     assert len(rows) == 168 and all(calls == 0 for _, calls in rows.values())
     assert rows["2024-03-11", 10] == (4.5, 0) and rows["2024-03-06", 10] == (3, 0) and rows["2024-03-09", 10] == (3, 0) and rows["2024-03-06", 0] == (0, 0)
+
+
+def test_outages_are_unbroken_series_of_server_errors(spark):
+    from auditlens.plans.outages import api_outages
+
+    chooser = random.Random(11)
+    calls = []
+    for n in range(900):
+        code = chooser.choice([500, 503, 599, 200, 499, 600, None]) if chooser.random() < 0.5 else 500
+        start = START + dt.timedelta(minutes=chooser.randint(0, 3000))
+        calls.append((n, chooser.randint(1, 4), chooser.choice(["get", "GET"]), chooser.choice(["/a/1", "/a/2/", "", None]), code, start, None))
+    folded = {"/a/1": "/a/{id}", "/a/2/": "/a/{id}", "": "", None: None}
+    by_route = defaultdict(list)
+    for n, user, _, url, code, start, _ in calls:
+        if code is not None:
+            by_route[folded[url]].append((start, n, user, 500 <= code <= 599))
+    want = []
+    for route, made in by_route.items():
+        series = []
+        for start, n, user, failed in [*sorted(made), (None, None, None, False)]:
+            if failed:
+                series.append((start, n, user))
+                continue
+            if len(series) > 1:
+                want.append((series[0][1], "GET", route, series[0][0], series[-1][0], start, len(series), len({user for _, _, user in series})))
+            series = []
+    got = api_outages(frame(spark, calls + calls[:20], "api_calls")).collect()
+    assert len(want) > 20 and sorted(map(tuple, got)) == sorted(want)
