@@ -9,7 +9,8 @@ that texts rarely meet in one unless they are nearly as alike as a link asks.
 Documents with equal sets are one class first, so copies cost nothing further.
 Pairs are stars: each document is compared with one centre, the smallest id that
 it shares a bucket with. That joins most of a large group. Where a bucket still
-has several groups, its members are compared with a few of them drawn at random.
+has several groups, its members are compared with a few of them drawn at random, in
+turns until no further link is found.
 So the number of pairs grows with the documents, not with the square of a group.
 Pairs are confirmed on the full shingle sets, and confirmed links are followed to
 connected components.
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from auditlens.llm.wordhash import FACTOR, mix, run_hashes, run_starts, word_has
 BINS = 1024
 BANDS = 64
 #: The most that may be missed of the links that are just alike enough, if bins agreed independently.
-MISSED = 0.01
+MISSED = 0.0001
 #: Members of a bucket that all its others are compared with, where it holds several groups.
 CENTRES = 16
 #: For each bin the others in random order, and at which place each of them comes; a bin comes first in its own order.
@@ -130,17 +132,22 @@ def first_stars(shared: DataFrame) -> DataFrame:
     return shared.groupBy(F.col("id").alias("high")).agg(F.min("least").alias("low")).where("low < high").select("low", "high")
 
 
-def further_stars(shared: DataFrame, roots: DataFrame) -> DataFrame:
+def further_stars(shared: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
     """Pairs (low, high) from different groups: each member of a mixed bucket with the bucket's centres.
 
-    Centres are drawn at random in every bucket, so that a few texts that are
-    alike among many that are less so get their turn in one of their buckets.
+    Half of the centres are drawn among all members, the others among those of
+    the smallest groups, so that a text that a large group has left out is
+    compared with all of that group's members in the bucket. Each ``turn`` draws
+    others.
     """
     rows = shared.select("id", "bucket").join(roots, "id", "left").select("id", "bucket", F.coalesce("root", "id").alias("root"))
-    rows = materialize(rows)
-    drawn = [F.min(F.struct(F.xxhash64("bucket", "id", F.lit(k)).alias("draw"), "id", "root")).alias(f"c{k}") for k in range(CENTRES)]
+    sizes = roots.groupBy("root").agg(F.count("*").alias("size"))
+    rows = materialize(rows.join(sizes, "root", "left").select("id", "bucket", "root", F.coalesce("size", F.lit(0)).alias("size")))
+    draw = lambda k: F.xxhash64("bucket", "id", F.lit(turn * CENTRES + k)).alias("draw")
+    smallest = lambda k: (F.col("size") if k % 2 else F.lit(0).cast("long")).alias("size")
+    drawn = [F.min(F.struct(smallest(k), draw(k), "id", "root")).alias(f"c{k}") for k in range(CENTRES)]
     mixed = rows.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"), *drawn).where("least < most")
-    centres = materialize(mixed.select("bucket", F.array_distinct(F.array(*[f"c{k}" for k in range(CENTRES)])).alias("centres")))
+    centres = materialize(mixed.select("bucket", F.array_distinct(F.array(*[F.struct(f"c{k}.id", f"c{k}.root") for k in range(CENTRES)])).alias("centres")))
     ends = rows.join(centres, "bucket").select("id", "root", F.explode("centres").alias("centre"))
     return (
         ends.where("root != centre.root")
@@ -215,9 +222,15 @@ def group_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text"
     shared = materialize(shared_buckets(members))
     stars = materialize(first_stars(shared))
     roots = components(confirm(stars, df, key, text, width, percent))
-    others = materialize(further_stars(shared, roots).join(stars, ["low", "high"], "left_anti"))
-    links = confirm(others, df, key, text, width, percent)
-    roots = components(links.union(roots.select(F.col("root").alias("low"), F.col("id").alias("high")))).withColumnRenamed("id", "class")
+    tested = stars
+    for turn in count():
+        others = materialize(further_stars(shared, roots, turn).join(tested, ["low", "high"], "left_anti"))
+        links = materialize(confirm(others, df, key, text, width, percent))
+        if links.isEmpty():
+            break
+        roots = components(links.union(roots.select(F.col("root").alias("low"), F.col("id").alias("high"))))
+        tested = tested.union(others)
+    roots = roots.withColumnRenamed("id", "class")
     moved = classes.join(roots, "class", "left").where("copies > 1 or root is not null")
     moved = materialize(moved.select(*same, F.coalesce("root", "class").alias("root")))
     return described.join(moved, same, "left").select(
