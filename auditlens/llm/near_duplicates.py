@@ -7,10 +7,10 @@ its own (optimal densification). Bands of bins are buckets, which are so sharp
 that texts rarely meet in one unless they are nearly as alike as a link asks.
 
 Documents with equal sets are one class first, so copies cost nothing further.
-Pairs are stars: each document is compared with one centre, the smallest id that
-it shares a bucket with. That joins most of a large group. Where a bucket still
-has several groups, its members are compared with a few of them drawn at random, in
-turns until no further link is found.
+Pairs are stars: each document is compared with one centre, the document of its
+buckets that meets the most others. That joins most of a large group. Where a
+bucket still has several groups, a few members of each are compared with a few
+centres, in turns until no further link is found.
 So the number of pairs grows with the documents, not with the square of a group.
 Pairs are confirmed on the full shingle sets, and confirmed links are followed to
 connected components.
@@ -35,8 +35,9 @@ BINS = 1024
 BANDS = 64
 #: The most that may be missed of the links that are just alike enough, if bins agreed independently.
 MISSED = 0.0001
-#: Members of a bucket that all its others are compared with, where it holds several groups.
-CENTRES = 16
+#: In a bucket with several groups, each sends up to HANDS members, and DRAWN groups are centres besides the most met members.
+HANDS = 4
+DRAWN = 4
 #: For each bin the others in random order, and at which place each of them comes; a bin comes first in its own order.
 PLACES = np.argsort(np.random.default_rng(97).random((BINS, BINS)), axis=1).astype(np.int16)
 np.fill_diagonal(PLACES, -1)
@@ -121,39 +122,53 @@ def describe(df: DataFrame, key: str, text: str, width: int, band: int) -> DataF
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """(id, bucket, least) of every member of a bucket that has several; least is the smallest id in it."""
+    """(id, bucket, met) of every member of a bucket that has several.
+
+    ``met`` adds up the members of all buckets of an id. Of the edited copies of a
+    text, the one with the fewest edits meets the most others.
+    """
     rows = members.select("id", F.explode("buckets").alias("bucket"))
-    centres = rows.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    return rows.join(materialize(centres.select("bucket", "least")), "bucket")
+    crowded = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(rows.join(materialize(crowded), "bucket"))
+    return shared.join(shared.groupBy("id").agg(F.sum("size").alias("met")), "id").select("id", "bucket", "met")
 
 
 def first_stars(shared: DataFrame) -> DataFrame:
-    """One pair (low, high) for each id: with the smallest one that it shares a bucket with."""
-    return shared.groupBy(F.col("id").alias("high")).agg(F.min("least").alias("low")).where("low < high").select("low", "high")
+    """One pair (low, high) for each id: with the one that meets the most others, of all it shares a bucket with."""
+    centres = shared.groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("centre"))
+    best = shared.join(centres, "bucket").groupBy("id").agg(F.max("centre").alias("centre")).where("id != centre.id")
+    return best.select(F.least("id", "centre.id").alias("low"), F.greatest("id", "centre.id").alias("high")).distinct()
 
 
 def further_stars(shared: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
-    """Pairs (low, high) from different groups: each member of a mixed bucket with the bucket's centres.
+    """Pairs (low, high) from different groups that have members in one bucket.
 
-    Half of the centres are drawn among all members, the others among those of
-    the smallest groups, so that a text that a large group has left out is
-    compared with all of that group's members in the bucket. Each ``turn`` draws
-    others.
+    The ids are dealt into a few hands, others in each ``turn``. In a bucket, each
+    group sends the member of each hand that meets the most others. These are
+    compared with the bucket's centres: the ones that meet the most of all groups,
+    and some of groups drawn at random. So the pairs grow with the groups that are
+    still apart, not with their members.
     """
-    rows = shared.select("id", "bucket").join(roots, "id", "left").select("id", "bucket", F.coalesce("root", "id").alias("root"))
-    sizes = roots.groupBy("root").agg(F.count("*").alias("size"))
-    rows = materialize(rows.join(sizes, "root", "left").select("id", "bucket", "root", F.coalesce("size", F.lit(0)).alias("size")))
-    draw = lambda k: F.xxhash64("bucket", "id", F.lit(turn * CENTRES + k)).alias("draw")
-    smallest = lambda k: (F.col("size") if k % 2 else F.lit(0).cast("long")).alias("size")
-    drawn = [F.min(F.struct(smallest(k), draw(k), "id", "root")).alias(f"c{k}") for k in range(CENTRES)]
-    mixed = rows.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"), *drawn).where("least < most")
-    centres = materialize(mixed.select("bucket", F.array_distinct(F.array(*[F.struct(f"c{k}.id", f"c{k}.root") for k in range(CENTRES)])).alias("centres")))
-    ends = rows.join(centres, "bucket").select("id", "root", F.explode("centres").alias("centre"))
-    return (
-        ends.where("root != centre.root")
-        .select(F.least("id", "centre.id").alias("low"), F.greatest("id", "centre.id").alias("high"))
-        .distinct()
+    rows = shared.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    hand = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(HANDS))
+    sent = [F.max(F.when(hand == k, F.struct("met", "id"))).alias(f"h{k}") for k in range(HANDS)]
+    groups = materialize(rows.groupBy("bucket", "root").agg(*sent))
+    most_met = [F.max(F.when(F.col(f"h{k}").isNotNull(), F.struct(f"h{k}.met", f"h{k}.id", "root"))) for k in range(HANDS)]
+    any_sent = F.coalesce(*[F.col(f"h{k}") for k in range(HANDS)])
+    drawn = [
+        F.max(F.struct(F.xxhash64("bucket", "root", F.lit(turn * DRAWN + k)).alias("met"), any_sent["id"].alias("id"), "root"))
+        for k in range(DRAWN)
+    ]
+    centres = groups.groupBy("bucket").agg(
+        F.min("root").alias("least"), F.max("root").alias("most"), F.array_compact(F.array(*most_met, *drawn)).alias("centres")
+    )
+    members = F.array_compact(F.array(*[F.col(f"h{k}.id") for k in range(HANDS)]))
+    ends = (
+        groups.select("bucket", "root", F.explode(members).alias("id"))
+        .join(materialize(centres.where("least < most").select("bucket", "centres")), "bucket")
+        .select("id", F.explode(F.expr("array_distinct(transform(filter(centres, c -> c.root != root), c -> c.id))")).alias("centre"))
     )
+    return ends.select(F.least("id", "centre").alias("low"), F.greatest("id", "centre").alias("high")).distinct()
 
 
 def confirm(pairs: DataFrame, df: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
