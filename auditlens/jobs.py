@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from auditlens.functions.time import ReportDays, as_date
 from auditlens.functions.urls import base_url as base_url_of
-from auditlens.plans import activity, anonymise, api, catalog, daily, filter_fields, forecast, load_context, outages, presentation, releases, reports, slowlog, usage
+from auditlens.plans import activity, anonymise, api, cache, catalog, daily, filter_fields, forecast, load_context, origins, outages, presentation, releases, reports, slowlog, usage
 from auditlens.schemas import EVENT_TIME
 from auditlens.sources import ingest
 from auditlens.streaming import alerts, jobs as streams
@@ -214,6 +214,11 @@ def run_load_context(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def result_cache_savings(spark: SparkSession, folder: str, minutes: int = 60) -> DataFrame:
+    """How many runs, and how much run time, keeping each result for ``minutes`` would have saved per saved query."""
+    return cache.result_cache_savings(_read(spark, folder, "query_audit"), minutes)
+
+
 def load_forecast(spark: SparkSession, folder: str, first_day=None) -> DataFrame:
     """Expected query runs and API calls per hour of the week from ``first_day`` (default: the logs' last week)."""
     logs = ("query_audit", "api_calls")
@@ -287,6 +292,11 @@ def slow_statement_digest(spark: SparkSession, folder: str) -> DataFrame:
     return slowlog.slow_statement_digest(_read(spark, folder, "slow_log"))
 
 
+def slow_statement_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """The application run, user and saved query behind each slow database statement."""
+    return origins.slow_statement_origins(*[_read(spark, folder, name) for name in ("slow_log", "query_audit", "users", "saved_queries")])
+
+
 def slow_statements_by_db(spark: SparkSession, folder: str) -> DataFrame:
     """Daily slow-statement count and time per database schema."""
     return slowlog.slow_statements_by_db(_read(spark, folder, "slow_log"))
