@@ -1,4 +1,5 @@
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -197,6 +198,14 @@ def test_scores_prefer_texts_like_the_target(spark):
     assert max(found[k]["score"] for k in range(1, 40, 2)) < min(found[k]["score"] for k in range(0, 40, 2))
 
 
+def test_words_beyond_the_frequent_ones_count_each_for_itself(spark):
+    common = " ".join(f"w{n}" for n in range(model_scores.VOCABULARY))
+    docs = spark.createDataFrame([(k, f"{common} {'Beta' if k % 2 else 'alpha'}") for k in range(30)], "doc_id long, text string")
+    found = by_id(model_scores.score_documents(docs, docs.where("doc_id % 2 = 1 and doc_id < 20").select("doc_id")))
+    # 5 of each are expected in the ten wanted texts; 10 and 0 occur there, and 20 are added to each number.
+    assert abs((found[22]["score"] - found[21]["score"]) * found[21]["n_words"] - math.log(30 / 20)) < 1e-4
+
+
 def test_only_maximal_conversations_stay(spark):
     # Made-up chat turns.
     full = [("user", "hi"), ("assistant", "hello"), ("user", "bye"), ("assistant", None)]
