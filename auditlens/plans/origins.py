@@ -4,7 +4,7 @@ A run sent a statement if both have the same text and the statement started
 while the run lasted. Statements are never paired with all runs that lasted at
 their start: a run's time is cut into aligned blocks whose lengths are powers of
 two, and only the latest run of each block is kept. A statement then looks up
-the one block of each length that its start lies in.
+the one block that its start lies in, of each length that runs of its text have.
 """
 
 from __future__ import annotations
@@ -42,6 +42,13 @@ def aligned_blocks(start: str, end: str) -> Column:
     """)
 
 
+def blocks_around(starts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """(text, start_time, length, number): the block around each start, of each length that ``blocks`` has for its text."""
+    lengths = blocks.groupBy("text").agg(F.collect_set("length").alias("lengths"))
+    looked_up = starts.withColumn("at", epoch_micros(F.col("start_time"))).join(lengths, "text").withColumn("length", F.explode("lengths"))
+    return looked_up.select("text", "start_time", "length", F.expr("shiftright(at, length)").alias("number"))
+
+
 def slow_statement_origins(slow_log: DataFrame, query_audit: DataFrame, users: DataFrame, saved_queries: DataFrame) -> DataFrame:
     """Every distinct slow statement with the run that sent it, the run's user and its saved query.
 
@@ -66,9 +73,7 @@ def slow_statement_origins(slow_log: DataFrame, query_audit: DataFrame, users: D
         .agg(F.max("run").alias("run"))
     )
     senders = (
-        starts.withColumn("at", epoch_micros(F.col("start_time")))
-        .select("text", "start_time", "at", F.explode(F.sequence(F.lit(0), F.lit(LONGEST))).alias("length"))
-        .withColumn("number", F.expr("shiftright(at, length)"))
+        blocks_around(starts, latest)
         .join(latest, ["text", "length", "number"])
         .groupBy("text", "start_time")
         .agg(F.max("run").alias("run"))

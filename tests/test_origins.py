@@ -4,7 +4,7 @@ import datetime as dt
 import random
 import re
 
-from auditlens.plans.origins import slow_statement_origins
+from auditlens.plans.origins import blocks_around, slow_statement_origins
 from auditlens.schemas import SCHEMAS
 
 START = dt.datetime(2024, 1, 30, 23, 0)
@@ -47,3 +47,11 @@ def test_each_statement_finds_the_latest_run_that_sent_it(spark):
         want[thread] = (start, thread, 5, query, n, user, "Ada Lee" if user == 1 else None, saved, "Daily" if saved == 7 else None)
     assert len(got) == len(slow) and {row.thread_id: tuple(row) for row in got} == want
     assert want[900][4] == 500 and 20 < sum(row[4] is None for row in want.values()) < 180
+
+
+def test_statements_look_up_only_blocks_that_runs_of_their_text_have(spark):
+    starts = spark.createDataFrame([("a", START), ("b", START), ("never run", START)], "text string, start_time timestamp_ntz")
+    blocks = spark.createDataFrame([("a", 3, 0), ("a", 3, 1), ("a", 5, 1), ("b", 4, 2)], "text string, length int, number long")
+    found = blocks_around(starts, blocks).collect()
+    micros = (START - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    assert sorted((r.text, r.length, r.number) for r in found) == [("a", 3, micros >> 3), ("a", 5, micros >> 5), ("b", 4, micros >> 4)]
