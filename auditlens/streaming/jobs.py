@@ -25,8 +25,8 @@ from auditlens.plans import reports
 from auditlens.plans.daily import CELL_COLUMNS, HIDDEN_COLUMNS, SECTION_HEADERS, SECTION_TITLES
 from auditlens.plans.presentation import header_rows, present, render_pages, render_sections
 from auditlens.plans.saved_sections import saved_run_totals, sections_of_totals
-from auditlens.schemas import SCHEMAS
-from auditlens.streaming.common import dates_in, log_stream, overwrite_dates, read_changes, rows_on, table_exists, write_changes
+from auditlens.schemas import EVENT_TIME, LOG_TABLES, SCHEMAS
+from auditlens.streaming.common import dates_in, log_stream, overwrite_dates, read_changes, read_files, rows_on, table_exists, write_changes
 
 
 def _start(stream: DataFrame, process, checkpoint: str, available_now: bool, interval: str | None) -> StreamingQuery:
@@ -156,40 +156,31 @@ def read_slowest_statements(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- report pages
 
-#: What the report needs of an audit row: its text only decides whether it counts.
-REPORT_RUN = "identifier long, report_date date, query_id long, run_by long, time_to_finish long, reported boolean"
 RUN_TOTALS = "report_date date, query_id long, run_by long, runs long, longest_ms long"
-LOGS = ("query_audit", "api_calls", "slow_log")
 
 
 def _report_runs(audit: DataFrame) -> DataFrame:
-    """Audit rows as REPORT_RUN, without replays."""
+    """What the report needs of audit rows, without replays: their text only decides whether they count."""
     reported = F.col("query_id").isNotNull() & ~contains_ignoring_ascii_case(F.col("query_sql"), FIRST_PAGE_FETCH) & inside_day_seconds(F.col("time_of_exec"))
     return audit.select(
         "identifier", F.to_date("time_of_exec").alias("report_date"), "query_id", "run_by", "time_to_finish",
         F.coalesce(reported, F.lit(False)).alias("reported"),
-    ).dropDuplicates(["identifier"])
+    ).dropDuplicates(["identifier"]).drop("identifier")
 
 
-def _envelope(stream: DataFrame, name: str) -> DataFrame:
-    """The stream's rows in a column of their own, so that the three logs can be one stream."""
-    types = {**{other: SCHEMAS[other].simpleString() for other in LOGS}, "query_audit": f"struct<{REPORT_RUN.replace(' ', ':').replace(',:', ',')}>"}
-    own = F.struct(*stream.columns)
-    return stream.select(F.lit(name).alias("log"), *[(own if other == name else F.lit(None)).cast(types[other]).alias(other) for other in LOGS])
+def _dates_and_files(log: DataFrame, name: str) -> DataFrame:
+    """The date and the source file of each row; the row itself is read from that file when it is ranked."""
+    return log.select(F.to_date(EVENT_TIME[name]).alias("report_date"), F.col("_metadata.file_path").alias("file"))
 
 
 def _add_totals(changes: DataFrame) -> DataFrame:
     return changes.groupBy("report_date", "query_id", "run_by").agg(F.sum("runs").alias("runs"), F.max("longest_ms").alias("longest_ms"))
 
 
-def _touched_dates(batch: DataFrame) -> list[dt.date]:
-    """The dates that any log has a row for."""
-    date = F.coalesce("query_audit.report_date", F.to_date("api_calls.call_start_time"), F.to_date("slow_log.start_time"))
-    return dates_in(batch.select(date.alias("report_date")))
-
-
-def _part(batch: DataFrame, name: str) -> DataFrame:
-    return batch.where(F.col("log") == name).select(f"{name}.*")
+def _dates_and_files_in(batch: DataFrame) -> tuple[set[dt.date], dict[str, list[str]]]:
+    """The dates that any log has a row for, and the files that hold each log's rows."""
+    found = batch.groupBy("log").agg(F.collect_set("report_date").alias("dates"), F.collect_set("file").alias("files")).collect()
+    return {date for row in found for date in row["dates"]}, {row["log"]: row["files"] for row in found}
 
 
 def start_daily_report(
@@ -209,6 +200,9 @@ def start_daily_report(
     A date's page is rewritten whenever a batch brings rows for it, so late
     rows revise it; dates between the first and last seen date that have no
     rows at all get a page with header-only sections.
+
+    A batch keeps only small columns in memory. Calls and statements, with
+    their long texts, are read from the batch's own files.
     """
     paths = {
         "runs": os.path.join(out_dir, "run_totals"),
@@ -220,10 +214,10 @@ def start_daily_report(
     }
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = set(_touched_dates(batch))
-        write_changes(saved_run_totals(_part(batch, "query_audit").where("reported")), paths["runs"], batch_id, _add_totals)
-        _store_calls(_part(batch, "api_calls"), users, paths["api"], batch_id)
-        _store_statements(_part(batch, "slow_log"), paths["slow"], batch_id)
+        touched, files = _dates_and_files_in(batch)
+        write_changes(saved_run_totals(batch.where("reported")), paths["runs"], batch_id, _add_totals)
+        _store_calls(read_files(spark, "api_calls", files.get("api_calls", [])), users, paths["api"], batch_id)
+        _store_statements(read_files(spark, "slow_log", files.get("slow_log", [])), paths["slow"], batch_id)
         if not touched:
             return
         written = set(dates_in(spark.read.parquet(paths["cells"]))) if table_exists(spark, paths["cells"]) else set()
@@ -242,10 +236,10 @@ def start_daily_report(
         pages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").text(paths["pages"])
 
     union = None
-    for name in LOGS:
+    for name in LOG_TABLES:
         stream = log_stream(spark, sources[name], name, max_files_per_trigger)
-        part = _envelope(_report_runs(stream) if name == "query_audit" else stream, name)
-        union = part if union is None else union.unionByName(part)
+        part = (_report_runs(stream) if name == "query_audit" else _dates_and_files(stream, name)).withColumn("log", F.lit(name))
+        union = part if union is None else union.unionByName(part, allowMissingColumns=True)
     return _start(union, _cached(process), os.path.join(out_dir, "checkpoint"), available_now, interval)
 
 
